@@ -69,3 +69,41 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int, name: str = "
     limited = df.orderBy(*order_by).limit(k)
     w = Window.orderBy(*order_by)
     return limited.withColumn(name, F.row_number().over(w).cast("int"))
+
+
+def running_totals(df: DataFrame, order_by: Sequence[Column | str], weights: Sequence[str],
+                   suffix: str = "_cum") -> DataFrame:
+    """Add inclusive running sums of ``weights`` in the order of ``order_by``.
+
+    The table is range-sorted across tasks; each task's totals (one row per
+    partition) give the offsets, and a window restricted to one partition
+    adds the sums inside it.
+    """
+    ordered = df.orderBy(*order_by).withColumn("_rt_id", F.monotonically_increasing_id())
+    ordered = reliable_checkpoint(ordered).withColumn(
+        "_rt_part", F.shiftright(F.col("_rt_id"), _POSITION_BITS))
+    sizes = ordered.groupBy("_rt_part").agg(*[F.sum(w).alias(f"_rt_tot_{w}") for w in weights])
+    before = Window.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_rt_part", *[
+        F.coalesce(F.sum(f"_rt_tot_{w}").over(before), F.lit(0)).alias(f"_rt_off_{w}") for w in weights])
+    inside = Window.partitionBy("_rt_part").orderBy("_rt_id").rowsBetween(Window.unboundedPreceding, 0)
+    out = ordered.join(F.broadcast(offsets), "_rt_part")
+    out = out.withColumns({f"{w}{suffix}": F.col(f"_rt_off_{w}") + F.sum(w).over(inside) for w in weights})
+    return out.drop("_rt_id", "_rt_part", *[f"_rt_off_{w}" for w in weights])
+
+
+def midranks(df: DataFrame, by: Sequence[str], value: str, weight: str = "n") -> DataFrame:
+    """Average ranks of tied values within groups, from a (by, value, weight) count table.
+
+    ``df`` holds one row per distinct (group, value) with the number of rows
+    ``weight``; the result adds ``midrank`` (1-based, ties averaged) and the
+    group size ``group_n``.  Works on the distinct values, so repeated values
+    cost nothing extra, and the running sum is skew-safe.
+    """
+    cum = running_totals(df, [*[F.col(b) for b in by], F.col(value)], [weight])
+    starts = cum.groupBy(*by).agg((F.min(F.col(f"{weight}_cum") - F.col(weight))).alias("_mr_start"),
+                                  F.sum(weight).alias("group_n"))
+    out = cum.join(starts, list(by))
+    last = F.col(f"{weight}_cum") - F.col("_mr_start")
+    first = last - F.col(weight) + 1
+    return out.withColumn("midrank", (first + last) / 2.0).drop(f"{weight}_cum", "_mr_start")
