@@ -1,0 +1,14 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` has at most ``max_rows``
+    rows; larger inputs are left to the planner's shuffle joins."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

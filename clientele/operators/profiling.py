@@ -112,7 +112,8 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             aggs += [F.count_if(both).alias(f"_n{k}"),
                      F.var_pop(F.when(both, x)).alias(f"_vx{k}"),
                      F.var_pop(F.when(both, y)).alias(f"_vy{k}"),
-                     F.corr(x, y).alias(f"_r{k}")]
+                     F.try_divide(F.covar_pop(F.when(both, x), F.when(both, y)),
+                                  F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))).alias(f"_r{k}")]
             pairs.append((a, b))
     row = df.agg(*aggs)
     entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -31,13 +32,23 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        return _when(v)
     return v
 
 
+def _when(v):
+    """Dates and timestamps as text, so both engines' representations compare equal."""
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        v = v.replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date().isoformat()
+        return v.isoformat(sep=" ")
+    return v.isoformat()
+
+
 def _rows(df: pd.DataFrame, cols):
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
@@ -61,8 +72,6 @@ def _close(a, b, rel):
         return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
     return a == b
 
 
