@@ -1,7 +1,8 @@
 """Shopper segmentation by clustering behaviour features.
 
-k-means runs on standardized recency, tenure, orders and spend with MLlib;
-the number of clusters comes from the elbow of the inertia curve.  The
+k-means runs on standardized recency, tenure, orders and spend, fitting every
+candidate k in the same Lloyd passes; the number of clusters comes from the
+elbow of the inertia curve.  The
 final assignment is checked with extra Lloyd passes so every shopper sits
 with its nearest centre (the mean of its members).  The Ward hierarchy is
 built on k-means micro-clusters, whose sizes and centres are all Ward's
@@ -10,14 +11,11 @@ criterion needs, so no pairwise distance matrix of shoppers is ever formed.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clientele.operators import kmeans
 from clientele.operators.quantiles import median_column
 from clientele.operators.scaling import apply_min_max, apply_standardize, fit_moments, fit_range
 from clientele.session import reliable_checkpoint
@@ -29,29 +27,32 @@ SEED = 42
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(raw features, standardized features with a vector column)."""
+    """(raw features, standardized features)."""
     raw = behaviour(load_shoppers(spark, tables_dir)).select("master_id", *FEATURES).cache()
-    z = apply_standardize(raw, fit_moments(raw, FEATURES))
-    z = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(z).cache()
+    z = apply_standardize(raw, fit_moments(raw, FEATURES)).cache()
     return raw, z
 
 
-def _fit(z: DataFrame, k: int, max_iter: int):
-    return KMeans(k=k, seed=SEED, maxIter=max_iter, tol=0.0, featuresCol="features").fit(z)
-
-
 def total_variance(z: DataFrame) -> float:
     """Inertia of a single cluster: n times the summed population variances."""
     row = z.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(c).alias(c) for c in FEATURES]).first()
     return float(row["n"] * sum(row[c] or 0.0 for c in FEATURES))
 
 
-def inertia(z: DataFrame, ks, max_iter: int = 50, parallelism: int = 4) -> dict[int, float]:
-    """Within-cluster squared distances for each k; fits run as concurrent jobs."""
-    def one(k):
-        return k, (total_variance(z) if k == 1 else float(_fit(z, k, max_iter).summary.trainingCost))
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return dict(pool.map(one, ks))
+def fit_curve(z: DataFrame, ks, max_iter: int = 25, tol: float = 1e-4) -> dict[int, kmeans.KMeansFit]:
+    """k-means fits for every k > 1 in ``ks`` (standardized units, so ``tol`` is absolute)."""
+    many = [k for k in ks if k > 1]
+    return kmeans.fit_many(z, "master_id", FEATURES, many, max_iter, tol=tol) if many else {}
+
+
+def inertia(z: DataFrame, ks, max_iter: int = 25, tol: float = 1e-4,
+            fits: dict | None = None) -> dict[int, float]:
+    """Within-cluster squared distances for each k, all k fitted together."""
+    fits = fits if fits is not None else fit_curve(z, ks, max_iter, tol)
+    curve = {k: f.inertia for k, f in fits.items()}
+    if 1 in ks:
+        curve[1] = total_variance(z)
+    return curve
 
 
 def inertia_curve(spark: SparkSession, tables_dir: str, ks=range(1, 30)) -> DataFrame:
@@ -108,9 +109,10 @@ def settle(z: DataFrame, labels: DataFrame, max_passes: int = 50) -> DataFrame:
     return current
 
 
-def cluster_shoppers(z: DataFrame, k: int, max_iter: int = 300) -> DataFrame:
-    model = _fit(z, k, max_iter)
-    labelled = model.transform(z).select("master_id", *FEATURES, F.col("prediction").alias("cluster"))
+def cluster_shoppers(z: DataFrame, k: int, max_iter: int = 300, start=None) -> DataFrame:
+    init = {k: start} if start is not None else None
+    fit = kmeans.fit_many(z, "master_id", FEATURES, [k], max_iter, init=init)[k]
+    labelled = z.select("master_id", *FEATURES, nearest_centre(fit.centres).alias("cluster"))
     settled = settle(z, labelled)
     # Number the clusters that are used 1..k' by their smallest member id, a stable order.
     order = settled.groupBy("cluster").agg(F.min("master_id").alias("_first"))
@@ -130,8 +132,9 @@ def cluster_profile(clusters: DataFrame, raw: DataFrame) -> DataFrame:
 def customer_clustering(spark: SparkSession, tables_dir: str, output: str | None = None,
                         profile_output: str | None = None, ks=range(2, 20)) -> DataFrame:
     raw, z = standardized_features(spark, tables_dir)
-    k, _ = elbow(inertia(z, list(ks)))
-    clusters = cluster_shoppers(z, k).cache()
+    fits = fit_curve(z, list(ks))
+    k, _ = elbow(inertia(z, list(ks), fits=fits))
+    clusters = cluster_shoppers(z, k, start=fits[k].centres).cache()
     if output:
         write_table(clusters, output)
     if profile_output:
@@ -195,14 +198,13 @@ def ward_clusters(spark: SparkSession, tables_dir: str, k: int = 4, leaves: int
     there are no more distinct points than leaves and approximate otherwise.
     """
     raw = behaviour(load_shoppers(spark, tables_dir)).select("master_id", *FEATURES).cache()
-    scaled = apply_min_max(raw, fit_range(raw, FEATURES))
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled).cache()
-    distinct_points = vec.select(*FEATURES).distinct().limit(leaves + 1).count()
-    micro = KMeans(k=min(leaves, max(distinct_points, k)), seed=SEED, maxIter=50, featuresCol="features").fit(vec)
-    assigned = micro.transform(vec).select("master_id", F.col("prediction").alias("leaf"))
-    sizes = {r.leaf: r.n for r in assigned.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
-    leaf_ids = sorted(sizes)
-    centres = np.array([micro.clusterCenters()[i] for i in leaf_ids])
-    groups = ward_merges(centres, np.array([sizes[i] for i in leaf_ids]), min(k, len(leaf_ids)))
-    mapping = spark.createDataFrame([(int(l), int(g)) for l, g in zip(leaf_ids, groups)], "leaf int, cluster int")
+    scaled = apply_min_max(raw, fit_range(raw, FEATURES)).cache()
+    distinct_points = scaled.select(*FEATURES).distinct().limit(leaves + 1).count()
+    n_leaves = min(leaves, max(distinct_points, k))
+    micro = kmeans.fit_many(scaled, "master_id", FEATURES, [n_leaves], max_iter=20)[n_leaves]
+    used = np.flatnonzero(micro.counts > 0)
+    centres, sizes = micro.centres[used], micro.counts[used]
+    groups = ward_merges(centres, sizes, min(k, len(used)))
+    assigned = scaled.select("master_id", kmeans.nearest_centre_udf(centres)(*FEATURES).alias("leaf"))
+    mapping = spark.createDataFrame([(int(i), int(g)) for i, g in enumerate(groups)], "leaf int, cluster int")
     return assigned.join(F.broadcast(mapping), "leaf").select("master_id", "cluster")

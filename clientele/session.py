@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(app: str = "clientele", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    Local Python workers inherit this process's environment, so the package
+    folder is put on PYTHONPATH for them; on a cluster the package is
+    installed on the executors as usual.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root, *[p for p in paths if p]])
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
