@@ -89,15 +89,24 @@ def user_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     return user_based(ratings, rating_matrix(ratings), targets(spark, tables_dir), titles(spark, tables_dir))
 
 
-def seeds(ratings: DataFrame, target_users: DataFrame, rating: float = 5.0) -> DataFrame:
-    """Each target's latest top-rated movie; ties by the smaller movieId."""
-    top = ratings.filter(F.col("rating") == rating).join(
-        target_users, ratings.userId == target_users.target_user, "left_semi")
+def latest_top_rated(ratings: DataFrame, rating: float = 5.0) -> DataFrame:
+    """Every user's latest top-rated movie (ties by the smaller movieId): one row per user."""
+    top = ratings.filter(F.col("rating") == rating)
     latest = top.groupBy(F.col("userId").alias("target_user")).agg(
         F.max(F.struct(F.col("timestamp"), (-F.col("movieId")).alias("neg_movie"))).alias("s"))
     return latest.select("target_user", (-F.col("s.neg_movie")).alias("movieId"), F.col("s.timestamp").alias("rated_at"))
 
 
+def seeds(ratings: DataFrame, target_users: DataFrame, rating: float = 5.0,
+          all_seeds: DataFrame | None = None) -> DataFrame:
+    """Each target's latest top-rated movie; ties by the smaller movieId."""
+    if all_seeds is not None:
+        return all_seeds.join(target_users, "target_user", "left_semi")
+    top = ratings.filter(F.col("rating") == rating).join(
+        target_users, ratings.userId == target_users.target_user, "left_semi")
+    return latest_top_rated(top, rating)
+
+
 def seed_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed = seeds(load_ratings(spark, tables_dir), targets(spark, tables_dir))
     return seed.join(titles(spark, tables_dir), "movieId", "left").select("target_user", "movieId", "title", "rated_at")
@@ -124,12 +133,17 @@ def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def hybrid(ratings: DataFrame, raw_ratings: DataFrame, target_users: DataFrame, movie_titles: DataFrame,
-           k: int = TOP_K) -> DataFrame:
-    matrix = rating_matrix(ratings).cache()
+           k: int = TOP_K, matrix: DataFrame | None = None, all_seeds: DataFrame | None = None) -> DataFrame:
+    """User-based and item-based lists stacked with a source tag.
+
+    ``matrix`` and ``all_seeds`` may be passed in when many target batches
+    share the same ratings (as in the request stream).
+    """
+    matrix = matrix if matrix is not None else rating_matrix(ratings).cache()
     users = user_based(ratings, matrix, target_users, movie_titles, k=k).select(
         "target_user", F.lit("user_based").alias("source"), "rank", "movieId", "title",
         F.col("score").alias("value"))
-    items = item_based(matrix, seeds(raw_ratings, target_users), movie_titles, k).select(
+    items = item_based(matrix, seeds(raw_ratings, target_users, all_seeds=all_seeds), movie_titles, k).select(
         "target_user", F.lit("item_based").alias("source"), "rank", "movieId", "title",
         F.col("corr").alias("value"))
     return users.unionByName(items)

@@ -194,8 +194,9 @@ def discount_audience(spark: SparkSession, tables_dir: str, csv_output: str | No
 def channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct shoppers, orders and spend per first-order channel."""
     df = prepare(unique_shoppers(load_shoppers(spark, tables_dir)))
+    # Rows are unique per master_id here, so a plain count is the distinct count.
     return df.groupBy("order_channel").agg(
-        F.count_distinct("master_id").alias("customers"),
+        F.count(F.lit(1)).alias("customers"),
         F.sum("order_num_total").alias("orders"),
         F.sum("customer_value_total").alias("spend"),
     )
@@ -214,9 +215,10 @@ def category_interest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shoppers naming each interest category, and their share of all shoppers."""
     df = unique_shoppers(load_shoppers(spark, tables_dir)).select(
         "master_id", F.array_distinct(bracket_list("interested_in_categories_12")).alias("items"))
-    total = df.agg(F.count_distinct("master_id").alias("_total"))
+    # One row per shopper and each item once per shopper, so counts are distinct counts.
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
     counts = (df.select("master_id", F.explode("items").alias("category"))
-              .groupBy("category").agg(F.count_distinct("master_id").alias("shoppers")))
+              .groupBy("category").agg(F.count(F.lit(1)).alias("shoppers")))
     return (counts.crossJoin(F.broadcast(total))
             .select("category", "shoppers", (F.col("shoppers") / F.col("_total")).alias("share")))
 

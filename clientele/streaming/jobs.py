@@ -182,12 +182,14 @@ def run_request_recommendation_stream(spark: SparkSession, source_dir: str, tabl
     ratings = distinct_ratings(spark, tables_dir).cache()
     raw = load_ratings(spark, tables_dir)
     movie_titles = titles(spark, tables_dir)
+    matrix = recommend.rating_matrix(ratings).cache()
+    all_seeds = recommend.latest_top_rated(raw).cache()
     log = AppendLog(target)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("request_id", "requested_at", "userId").cache()
         users = batch.select(F.col("userId").alias("target_user")).distinct()
-        recs = recommend.hybrid(ratings, raw, users, movie_titles)
+        recs = recommend.hybrid(ratings, raw, users, movie_titles, matrix=matrix, all_seeds=all_seeds)
         served = batch.join(recs, batch.userId == recs.target_user).select(
             "request_id", "requested_at", "target_user", "source", "rank", "movieId", "title", "value")
         log.write_batch(served, batch_id)

@@ -40,3 +40,13 @@ def test_sample_slice_union_latest(spark):
     ev = spark.createDataFrame([(1, 10, "a"), (1, 20, "b"), (2, 5, "c"), (2, 5, "d")], "k int, ts int, val string")
     got = {r.k: r.val for r in frames.latest(ev, ["k"], "ts", ["val"]).collect()}
     assert got == {1: "b", 2: "d"}
+
+
+def test_auto_encoding_picks_encoder_by_level_count(spark):
+    from clientele.operators import encoding
+    df = spark.createDataFrame([("a", "x", str(i)) for i in range(12)] + [("b", "y", "0"), ("b", "z", "1")],
+                               "two string, three string, many string")
+    plan = encoding.fit_auto_encoding(df, ["two", "three", "many"])
+    assert plan["two"][0] == "label" and plan["three"][0] == "one_hot" and "many" not in plan
+    out = encoding.apply_auto_encoding(df, plan)
+    assert set(out.columns) == {"two", "three_y", "three_z", "many"}
