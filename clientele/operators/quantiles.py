@@ -3,11 +3,16 @@
 ``percentile`` is exact and interpolates between order statistics the same
 way as the usual ``linear`` definition: position (n - 1) p, then a weighted
 mean of its two neighbours.  Its partial aggregates are value -> count maps,
-so memory follows the number of distinct values per group, not rows.
+so memory follows the number of distinct values per group, not rows, and a
+table-wide quantile merges one such map in a single task.  For columns with
+many distinct values ``column_quantiles`` switches to a distributed path:
+count rows per distinct value, take skew-safe running totals in value order
+and pick the order statistics at the needed ranks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +30,50 @@ def median_column(col: str | Column) -> Column:
     return F.percentile(c.cast("double"), F.lit(0.5))
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """Quantiles of several columns in one pass, returned to the driver.
+# Above this many distinct values a table-wide quantile uses the distributed rank path.
+MAX_MAP_VALUES = 1_000_000
+
+
+def ranked_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of one column without holding its values in one task."""
+    from clientele.operators.ranking import running_totals
+    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+              .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    cum = running_totals(counts, [F.col("v")], ["n"])
+    total = cum.agg(F.max("n_cum")).first()[0]
+    if not total:
+        return [None] * len(probs)
+    spark = df.sparkSession
+    wanted = sorted({r for p in probs for r in (int(math.floor((total - 1) * p)), int(math.ceil((total - 1) * p)))})
+    ranks = spark.createDataFrame([(r,) for r in wanted], "r long")
+    hits = cum.join(F.broadcast(ranks), (F.col("n_cum") - F.col("n") <= F.col("r")) & (F.col("r") < F.col("n_cum")))
+    value_at = {row.r: row.v for row in hits.select("r", "v").collect()}
+    out = []
+    for p in probs:
+        h = (total - 1) * p
+        lo, hi = int(math.floor(h)), int(math.ceil(h))
+        out.append(value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]))
+    return out
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                     max_map_values: int = MAX_MAP_VALUES) -> dict[str, list]:
+    """Quantiles of several columns, returned to the driver.
 
     The result holds len(cols) * len(probs) numbers whatever the table size.
+    Columns with at most ``max_map_values`` distinct values (by a HyperLogLog
+    estimate) share one ``percentile`` pass; the others take the ranked path.
     """
-    row = df.agg(*[quantile_column(c, probs).alias(c) for c in cols]).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in cols}
+    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    small = [c for c in cols if sizes[c] <= max_map_values]
+    out: dict[str, list] = {}
+    if small:
+        row = df.agg(*[quantile_column(c, probs).alias(c) for c in small]).first()
+        out.update({c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in small})
+    for c in cols:
+        if c not in out:
+            out[c] = ranked_quantiles(df, c, probs)
+    return out
 
 
 def quantile_edges(df: DataFrame, col: str, k: int) -> list[float]:

@@ -122,3 +122,16 @@ def test_unknown_grade_fails(spark):
     df = spark.createDataFrame([("Gd",), ("XX",)], "g string")
     with pytest.raises(Exception):
         ordinal_encode(df, ["g"], houses.GRADE_ORDER).collect()
+
+
+def test_ranked_quantiles_match_percentile(spark):
+    from clientele.operators.quantiles import column_quantiles, ranked_quantiles
+    df = spark.range(0, 5000, numPartitions=6).select(
+        ((F.col("id") * 7919) % 1013 / 7.0).alias("x"), (F.col("id") % 3).cast("double").alias("y"))
+    df = df.union(spark.createDataFrame([(None, None)], "x double, y double"))
+    probs = [0.0, 0.01, 0.05, 0.25, 0.5, 0.95, 0.99, 1.0]
+    exact = column_quantiles(df, ["x", "y"], probs)
+    forced = column_quantiles(df, ["x", "y"], probs, max_map_values=0)
+    for c in ("x", "y"):
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(exact[c], forced[c]))
+    assert ranked_quantiles(df.filter("x is null"), "x", [0.5]) == [None]
