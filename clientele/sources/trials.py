@@ -45,3 +45,15 @@ def trial_ingest(spark: SparkSession, tables_dir: str, output: str | None = None
     if quarantine_output:
         write_table(quarantine, quarantine_output)
     return clean
+
+
+def workbook_ingest(spark: SparkSession, workbooks_dir: str, output: str | None = None,
+                    quarantine_output: str | None = None) -> DataFrame:
+    """The same clean table straight from a folder of experiment workbooks (.xlsx)."""
+    from clientele.sources.workbooks import read_workbooks
+    clean, quarantine = validate_trials(read_workbooks(spark, workbooks_dir))
+    if output:
+        write_table(clean, output)
+    if quarantine_output:
+        write_table(quarantine, quarantine_output)
+    return clean

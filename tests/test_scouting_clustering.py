@@ -18,6 +18,7 @@ def test_matches_oracle(spark, tables, name, job, key):
 
 
 def test_quarantine_names_missing_side(spark):
+    # Made-up scouting reports: report 2 has scores only, report 3 a label only.
     scores = spark.createDataFrame([(1, 1, 1, 1, 2, 10, 50.0), (2, 1, 1, 2, 2, 10, 60.0)],
                                    "task_response_id long, match_id long, evaluator_id long, player_id long, "
                                    "position_id int, attribute_id int, attribute_value double")
