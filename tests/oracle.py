@@ -16,7 +16,6 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        con.execute(f"SET VARIABLE {name}_file = '{path}'")
     return con.execute(sql).fetchdf()
 
 
