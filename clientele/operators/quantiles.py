@@ -108,3 +108,48 @@ def ranked_qcut(rank: str | Column, n: str | Column | int, k: int) -> Column:
     total = F.lit(n) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
     scaled = F.ceil((r - 1) * F.lit(k) / (total - 1))
     return F.when(total <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), scaled)).cast("int")
+
+
+def ranked_group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                           name: str = "q") -> DataFrame:
+    """Exact per-group quantiles without holding a group's values in one task.
+
+    Rows are reduced to (group, value) counts, running totals in (group, value)
+    order give each value's rank range inside its group, and each needed rank
+    is matched to its range by an equi-join on the group plus a range filter.
+    Returns one row per group with ``name`` = array of quantiles in ``probs`` order.
+    """
+    from clientele.operators.ranking import running_totals
+    by = list(by)
+    counts = (df.select(*by, F.col(value).cast("double").alias("_v"))
+              .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    cum = running_totals(counts, [*[F.col(b) for b in by], F.col("_v")], ["_n"])
+    starts = cum.groupBy(*by).agg(F.min(F.col("_n_cum") - F.col("_n")).alias("_start"),
+                                  F.sum("_n").alias("_total"))
+    local = cum.join(starts, by).select(*by, "_v", (F.col("_n_cum") - F.col("_start")).alias("_hi_rank"),
+                                        (F.col("_n_cum") - F.col("_start") - F.col("_n")).alias("_lo_rank"))
+    h = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    targets = starts.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.floor(x).cast("long").alias("lo"), F.ceil(x).cast("long").alias("hi"),
+                 (x - F.floor(x)).alias("frac")) for i, x in enumerate(h)])).alias("t")).select(*by, "t.*")
+    picks = F.explode(F.array(F.struct(F.lit("lo").alias("side"), F.col("lo").alias("r")),
+                              F.struct(F.lit("hi").alias("side"), F.col("hi").alias("r"))))
+    wanted = targets.select(*by, "i", "frac", picks.alias("w")).select(*by, "i", "frac", "w.side", "w.r")
+    hits = wanted.join(local, by).filter((F.col("_lo_rank") <= F.col("r")) & (F.col("r") < F.col("_hi_rank")))
+    per_prob = hits.groupBy(*by, "i").agg(
+        F.first("frac").alias("frac"),
+        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo_v"),
+        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi_v"))
+    per_prob = per_prob.withColumn("qv", F.col("lo_v") + F.col("frac") * (F.col("hi_v") - F.col("lo_v")))
+    return per_prob.groupBy(*by).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "qv"))), lambda e: e["qv"]).alias(name))
+
+
+def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], name: str = "q",
+                    max_map_values: int = MAX_MAP_VALUES) -> DataFrame:
+    """Per-group exact quantiles: ``percentile`` when values are few, the ranked path otherwise."""
+    distinct = df.agg(F.approx_count_distinct(value)).first()[0]
+    if distinct <= max_map_values:
+        return df.groupBy(*by).agg(quantile_column(value, probs).alias(name))
+    return ranked_group_quantiles(df, by, value, probs, name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.operators import kmeans
-from clientele.operators.quantiles import median_column
+from clientele.operators.quantiles import group_quantiles
 from clientele.operators.scaling import apply_min_max, apply_standardize, fit_moments, fit_range
 from clientele.session import reliable_checkpoint
 from clientele.plans.rfm import BEHAVIOUR_FEATURES, behaviour, load_shoppers
@@ -125,8 +125,11 @@ def cluster_profile(clusters: DataFrame, raw: DataFrame) -> DataFrame:
     """Mean and median of the unscaled features per cluster."""
     joined = clusters.join(raw, "master_id").withColumns({c: F.col(c).cast("double") for c in FEATURES})
     long = joined.unpivot(["master_id", "cluster"], FEATURES, "feature", "value")
-    return long.groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("customers"), F.avg("value").alias("mean"),
-                                                  median_column("value").alias("median"))
+    long = long.cache()
+    stats = long.groupBy("cluster", "feature").agg(F.count(F.lit(1)).alias("customers"), F.avg("value").alias("mean"))
+    medians = group_quantiles(long, ["cluster", "feature"], "value", [0.5], "_q")
+    return stats.join(medians, ["cluster", "feature"], "left").select(
+        "cluster", "feature", "customers", "mean", F.col("_q")[0].alias("median"))
 
 
 def customer_clustering(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions.columns import bracket_list, contains_any, ratio
-from clientele.operators.quantiles import (bin_by_edges, column_quantiles, median_column,
+from clientele.operators.quantiles import (bin_by_edges, column_quantiles, group_quantiles,
                                            quantile_edges, ranked_qcut)
 from clientele.operators.ranking import global_row_number, top_k
 from clientele.sources.tables import load_table, write_csv, write_table
@@ -252,11 +252,11 @@ def segment_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = (segments.join(feats, "master_id")
             .withColumns({c: F.col(c).cast("double") for c in BEHAVIOUR_FEATURES})
             .unpivot(["master_id", "segment"], list(BEHAVIOUR_FEATURES), "feature", "value"))
-    return long.groupBy("segment", "feature").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.avg("value").alias("mean"),
-        median_column("value").alias("median"),
-    )
+    long = long.cache()
+    stats = long.groupBy("segment", "feature").agg(F.count(F.lit(1)).alias("customers"), F.avg("value").alias("mean"))
+    medians = group_quantiles(long, ["segment", "feature"], "value", [0.5], "_q")
+    return stats.join(medians, ["segment", "feature"], "left").select(
+        "segment", "feature", "customers", "mean", F.col("_q")[0].alias("median"))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str,

@@ -78,3 +78,14 @@ def test_ward_clusters_label_everyone(spark, tables):
     n = clustering.behaviour(clustering.load_shoppers(spark, tables)).count()
     assert out.count() == n
     assert {r.cluster for r in out.select("cluster").distinct().collect()} == {1, 2, 3, 4}
+
+
+def test_cluster_profile_medians(spark, tables):
+    raw, z = clustering.standardized_features(spark, tables)
+    clusters = clustering.cluster_shoppers(z, 3)
+    prof = clustering.cluster_profile(clusters, raw).toPandas()
+    pdf = clusters.join(raw, "master_id").toPandas()
+    for _, r in prof.iterrows():
+        vals = pdf[pdf.cluster == r.cluster][r.feature].astype(float)
+        assert r.customers == len(vals)
+        assert np.isclose(r["median"], vals.median()) and np.isclose(r["mean"], vals.mean())

@@ -135,3 +135,16 @@ def test_ranked_quantiles_match_percentile(spark):
     for c in ("x", "y"):
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(exact[c], forced[c]))
     assert ranked_quantiles(df.filter("x is null"), "x", [0.5]) == [None]
+
+
+def test_ranked_group_quantiles_match_percentile(spark):
+    from clientele.operators.quantiles import group_quantiles, ranked_group_quantiles
+    df = spark.range(0, 6000, numPartitions=5).select(
+        (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 997 / 3.0).alias("v"))
+    df = df.union(spark.createDataFrame([(5, 1.5), (3, None)], "g long, v double"))
+    probs = [0.0, 0.1, 0.5, 0.75, 1.0]
+    want = {r.g: r.q for r in group_quantiles(df, ["g"], "v", probs).collect()}
+    got = {r.g: r.q for r in ranked_group_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == {0, 1, 2, 5}
+    for g, qs in got.items():
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(qs, want[g]))
