@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 _SPAN = 1 << 20
 _RATIO = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
