@@ -16,6 +16,20 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+WHITE_SPACE = " \t\n\r\x0b\f"
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def trimmed(col: str | Column) -> Column:
+    """Text without outer white space of any kind; ``trim`` alone removes only spaces."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
+
+
+def number_or(col: str | Column, default: float) -> Column:
+    """A decimal number written in text; anything else, also ``NaN`` and ``12d``, gives ``default``."""
+    return F.coalesce(F.when(trimmed(col).rlike(NUMBER), trimmed(col).try_cast("double")), F.lit(default))
+
+
 def cut(col: str | Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """Right-closed bins (e0, e1], (e1, e2], ...; values outside give null."""
     c = _c(col)
@@ -64,8 +78,8 @@ def contains_any(col: str | Column, terms: Sequence[str]) -> Column:
 def bracket_list(col: str | Column) -> Column:
     """Parse list text such as ``[A, B]``: drop the brackets, split on commas,
     trim items and drop empty ones.  ``[]`` gives an empty array; null stays null."""
-    inner = F.regexp_replace(F.trim(_c(col)), r"^\[|\]$", "")
-    items = F.transform(F.split(inner, ","), lambda s: F.trim(s))
+    inner = F.regexp_replace(trimmed(col), r"^\[|\]$", "")
+    items = F.transform(F.split(inner, ","), trimmed)
     return F.filter(items, lambda s: s != F.lit(""))
 
 

@@ -131,13 +131,15 @@ def fit_penalized(data: DataFrame, columns: Sequence[str], weight: str, loglik:
         ft, _ = objective(trials)
         best = int(np.argmin(ft))
         if not np.isfinite(ft[best]) or ft[best] >= f0:
-            converged = abs(np.dot(grad, direction)) < 1e-10
+            converged = abs(np.dot(grad, direction)) < 1e-8
             break
         improvement = f0 - ft[best]
         theta, f0 = trials[best], ft[best]
         if improvement < tol:
             converged = True
             break
+    if not converged:
+        raise RuntimeError(f"no maximum found for {', '.join(names)} in {it} steps")
     return Fit(tuple(names), np.exp(theta), float(f0), hess, n, it, converged)
 
 

@@ -19,15 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _numbers(col: str | Column) -> Column:
+    """The column as doubles; NaN counts as missing, as in the ranked path."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    return F.when(~F.isnan(c), c)
+
+
 def quantile_column(col: str | Column, probs: Sequence[float]) -> Column:
     """Array of exact quantiles of ``col`` at ``probs`` (nulls ignored)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile(c.cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+    return F.percentile(_numbers(col), F.array(*[F.lit(float(p)) for p in probs]))
 
 
 def median_column(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile(c.cast("double"), F.lit(0.5))
+    return F.percentile(_numbers(col), F.lit(0.5))
 
 
 # Above this many distinct values a table-wide quantile uses the distributed rank path.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators.joins import broadcast_if_small
+from clientele.functions.columns import trimmed
 from clientele.operators.ranking import global_row_number, row_number_within
 from clientele.sources.tables import load_table
 
@@ -32,7 +32,7 @@ def distinct_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(load_movies(spark, tables_dir).select("movieId", "title"))
+    return load_movies(spark, tables_dir).select("movieId", "title")
 
 
 def movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def genre_table(movies: DataFrame) -> DataFrame:
 def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = genre_table(load_movies(spark, tables_dir))
     catalogue = genres.groupBy("genre").agg(F.count_distinct("movieId").alias("movies"))
-    rated = distinct_ratings(spark, tables_dir).join(broadcast_if_small(genres), "movieId")
+    rated = distinct_ratings(spark, tables_dir).join(genres, "movieId")
     stats = rated.groupBy("genre").agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("userId").alias("raters"),
                                        F.avg("rating").alias("mean_rating"))
     return catalogue.join(stats, "genre", "left").select(
@@ -80,14 +80,14 @@ def user_rating_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_catalogue_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean title, release year and genre list of every movie."""
     movies = load_movies(spark, tables_dir)
-    title = F.trim(F.col("title"))
+    title = trimmed("title")
     pattern = r"(?s)^(.*) \(([0-9]{4})\)$"
     has_year = title.rlike(pattern)
     genres = F.when(F.col("genres") == NO_GENRES, F.array().cast("array<string>")) \
         .otherwise(F.split(F.col("genres"), r"\|"))
     return movies.select(
         "movieId",
-        F.when(has_year, F.trim(F.regexp_extract(title, pattern, 1))).otherwise(title).alias("clean_title"),
+        F.when(has_year, trimmed(F.regexp_extract(title, pattern, 1))).otherwise(title).alias("clean_title"),
         F.when(has_year, F.regexp_extract(title, pattern, 2).cast("int")).alias("year"),
         genres.alias("genres"))
 

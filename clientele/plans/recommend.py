@@ -10,7 +10,7 @@ pivot is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.operators.ranking import top_k_per_group
@@ -40,12 +40,22 @@ def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_stats(matrix: DataFrame, target_users: DataFrame) -> DataFrame:
-    """Overlap count and Pearson correlation of each target with every co-rater."""
+    """Overlap count and Pearson correlation of each target with every user who can overlap enough.
+
+    Whoever shares more than 60 % of a target's movies shares at least one of
+    any 40 % of them.  Looking for users through the target's least-rated 40 %
+    keeps movies that everybody rated out of the join that finds pairs.
+    """
     target_rows = matrix.join(target_users, matrix.userId == target_users.target_user, "left_semi") \
         .select(F.col("userId").alias("target_user"), "movieId", F.col("rating").alias("target_rating"))
     sizes = target_rows.groupBy("target_user").agg(F.count(F.lit(1)).alias("target_movies"))
-    pairs = (target_rows.join(matrix, "movieId")
-             .filter(F.col("userId") != F.col("target_user"))
+    raters = matrix.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
+    by_raters = Window.partitionBy("target_user").orderBy("raters", "movieId")
+    rare = target_rows.join(raters, "movieId").join(sizes, "target_user") \
+        .withColumn("place", F.row_number().over(by_raters)) \
+        .filter(F.col("place") <= F.ceil((1 - F.lit(OVERLAP_SHARE)) * F.col("target_movies"))).select("target_user", "movieId")
+    candidates = rare.join(matrix, "movieId").filter(F.col("userId") != F.col("target_user")).select("target_user", "userId").distinct()
+    pairs = (candidates.join(matrix, "userId").join(target_rows, ["target_user", "movieId"])
              .groupBy("target_user", "userId")
              .agg(F.count(F.lit(1)).alias("shared"), guarded_corr("target_rating", "rating").alias("corr")))
     return pairs.join(sizes, "target_user")
@@ -121,8 +131,8 @@ def item_based(matrix: DataFrame, seed: DataFrame, movie_titles: DataFrame, k: i
             .filter(F.col("movieId") != F.col("seed"))
             .groupBy("seed", "movieId").agg(guarded_corr("seed_rating", "rating").alias("corr"))
             .filter(F.col("corr").isNotNull()))
-    per_target = seed.select("target_user", F.col("movieId").alias("seed")).join(corr, "seed")
-    top = top_k_per_group(per_target, ["target_user"], [F.col("corr").desc(), F.col("movieId").asc()], k)
+    best = top_k_per_group(corr, ["seed"], [F.col("corr").desc(), F.col("movieId").asc()], k)
+    top = seed.select("target_user", F.col("movieId").alias("seed")).join(best, "seed")
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "corr")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clientele.functions.columns import cut, recode
+from clientele.functions.columns import cut, number_or, recode
 from clientele.operators import encoding, profiling
 from clientele.operators.splits import stratified_holdout
 from clientele.sources.tables import load_table
@@ -36,7 +36,7 @@ def load_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_charges(col: str = "TotalCharges"):
     """Charges text as a number after trimming; anything else counts as 0."""
-    return F.coalesce(F.expr(f"try_cast(trim({col}) AS DOUBLE)"), F.lit(0.0))
+    return number_or(col, 0.0)
 
 
 def add_subscription_features(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.functions.columns import trimmed
 from clientele.sources.tables import load_table, write_table
 
 METRICS = ("Impression", "Click", "Purchase", "Earning")
@@ -19,7 +20,7 @@ ARMS = {"control group": "control", "test group": "test"}
 
 
 def arm_of(sheet: str = "sheet"):
-    key = F.lower(F.trim(F.col(sheet)))
+    key = F.lower(trimmed(sheet))
     expr = None
     for name, arm in ARMS.items():
         expr = F.when(key == name, arm) if expr is None else expr.when(key == name, arm)

@@ -45,11 +45,11 @@ class AppendLog:
 
 def stream_table(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files in ``source_dir`` whose names match ``pattern``, as a stream in file order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files in ``source_dir`` that match ``pattern``, or that lie in folders that do, as a stream in file order."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
