@@ -30,10 +30,13 @@ _CODES = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = [np.uint64(int(f) | 1) for f in np.random.default_rng(9).integers(1, 1 << 63, 5)]
 
 
-def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: its hash, the first and the last window's place."""
+def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows under equal grams: the gram's hash, the first and last window, and how many places the gram has.
+
+    A text that repeats itself at short intervals is one run, not one per interval.
+    """
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     grams = {1: _CODES[np.frombuffer(text, np.uint8)]}
     for i, half in enumerate((1, 2, 4, 8)):
         grams[2 * half] = grams[half][:-half] * _FACTORS[i] + grams[half][half:]
@@ -46,8 +49,10 @@ def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
     count = len(text) - LENGTH + 1
     anchor = np.minimum(behind[:count], ahead[_REACH - 1:_REACH - 1 + count]) & places
-    first = np.r_[0, np.flatnonzero(np.diff(anchor.astype(np.int64))) + 1]
-    return hashes[anchor[first].astype(np.int64)].view(np.int64), first, np.r_[first[1:], count] - 1
+    under = hashes[anchor.astype(np.int64)]
+    first = np.r_[0, np.flatnonzero(under[1:] != under[:-1]) + 1]
+    places = np.add.reduceat(np.r_[True, anchor[1:] != anchor[:-1]].astype(np.int64), first)
+    return under[first].view(np.int64), first, np.r_[first[1:], count] - 1, places
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,9 +61,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in enumerate(batch.column("text")):
             found.append(np.stack(anchored_windows(text.as_buffer().to_pybytes() if text.is_valid else b"")))
             keys.append(np.full(found[-1].shape[1], row))
-        anchor, first, last = np.concatenate(found, 1)
-        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(np.concatenate(keys))), pa.array(anchor), pa.array(first), pa.array(last)],
-                                         ["key", "anchor", "first", "last"])
+        anchor, first, last, places = np.concatenate(found, 1)
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(np.concatenate(keys))), pa.array(anchor), pa.array(first), pa.array(last),
+                                          pa.array(places)], ["key", "anchor", "first", "last", "places"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +138,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
     texts = docs.select("text", key).where(F.octet_length("text") >= LENGTH)
-    windows = texts.mapInArrow(_anchors, "key binary, anchor long, first long, last long")
-    repeated = windows.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    windows = texts.mapInArrow(_anchors, "key binary, anchor long, first long, last long, places long")
+    repeated = windows.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
     marks = windows.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("marks"))
     marked = keep(texts.join(marks.hint("shuffle_hash"), "key").select("key", "text", "marks"), "marked-texts")
     contexts = marked.mapInArrow(_contexts, "key binary, anchor long, first long, context binary")
