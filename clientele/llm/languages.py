@@ -82,8 +82,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     """
     usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("place"))
     shares = usable.groupBy("lang").agg(F.count("*").alias("all"))
-    # A hash cut-off keeps a few more than needed, so that no language is sorted as a whole.
-    near = usable.join(shares, "lang") \
+    # One row per language is broadcast; a hash cut-off then keeps about twice what is needed where the texts are read.
+    near = usable.join(F.broadcast(shares), "lang") \
         .where((F.pmod("place", F.lit(1 << 30)) / (1 << 30)) * F.col("all") <= 2 * texts_per_language)
 
     def first(rows: pd.DataFrame) -> pd.DataFrame:
