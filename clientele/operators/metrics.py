@@ -1,12 +1,14 @@
 """Model metrics computed as aggregations: confusion counts, exact ROC AUC,
-per-class reports and regression errors."""
+per-class reports, regression errors and corrected p-values."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.operators.ranking import midranks
+from clientele.operators.ranking import global_row_number, midranks
 
 
 def _safe(num: Column, den: Column) -> Column:
@@ -91,3 +93,21 @@ def regression_metrics(df: DataFrame, actual: str, pred: str) -> DataFrame:
     return agg.select(n.cast("bigint").alias("n"),
                       (F.lit(1.0) - F.col("sse") / (F.col("vy") * n)).alias("r2"),
                       mse.alias("mse"), F.sqrt(mse).alias("rmse"), (F.col("sae") / n).alias("mae"))
+
+
+def false_discovery(df: DataFrame, p: str, key: Sequence[str], name: str = "q_value", block: int = 100_000) -> DataFrame:
+    """Add Benjamini-Hochberg q-values of the p-values ``p``, corrected over the whole table.
+
+    A q-value is the smallest of n * p / rank over this and all larger
+    p-values.  That minimum is taken inside blocks of consecutive ranks and
+    carried over through one row per block, so no task sees the whole table.
+    """
+    ranked = global_row_number(df, [p, *key], "_rank").withColumn("_block", F.floor((F.col("_rank") - 1) / block))
+    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    raw = ranked.crossJoin(F.broadcast(total)).withColumn("_raw", F.col("_n") * F.col(p) / F.col("_rank"))
+    later = Window.orderBy("_block").rowsBetween(1, Window.unboundedFollowing)
+    beyond = raw.groupBy("_block").agg(F.min("_raw").alias("_least")).select("_block", F.min("_least").over(later).alias("_beyond"))
+    onward = Window.partitionBy("_block").orderBy("_rank").rowsBetween(0, Window.unboundedFollowing)
+    # Rounding must not push a q-value below its p-value.
+    q = F.greatest(F.col(p), F.least(F.lit(1.0), F.min("_raw").over(onward), F.col("_beyond")))
+    return raw.join(beyond, "_block").withColumn(name, q).drop("_rank", "_block", "_n", "_raw", "_beyond")

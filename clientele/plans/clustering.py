@@ -168,46 +168,85 @@ def pca_projection(spark: SparkSession, tables_dir: str, components: int = 2) ->
     return z.select(*out)
 
 
-def ward_merges(centres: np.ndarray, sizes: np.ndarray, target: int) -> np.ndarray:
-    """Ward agglomeration of weighted centres down to ``target`` clusters; returns group ids."""
-    groups = list(range(len(centres)))
-    c = centres.astype(float).copy()
-    n = sizes.astype(float).copy()
-    alive = np.ones(len(c), dtype=bool)
-    members = {i: [i] for i in range(len(c))}
-    while alive.sum() > target:
-        idx = np.flatnonzero(alive)
-        cc, nn = c[idx], n[idx]
-        d2 = ((cc[:, None, :] - cc[None, :, :]) ** 2).sum(axis=2)
-        cost = nn[:, None] * nn[None, :] / (nn[:, None] + nn[None, :]) * d2
-        np.fill_diagonal(cost, np.inf)
-        a, b = np.unravel_index(np.argmin(cost), cost.shape)
-        i, j = idx[a], idx[b]
+def merge_cost(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Growth of the within-cluster squares when two groups join, for every pair of groups."""
+    d2 = ((centres[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    cost = sizes[:, None] * sizes[None, :] / (sizes[:, None] + sizes[None, :]) * d2
+    np.fill_diagonal(cost, np.inf)
+    return cost
+
+
+def ward_tree(centres: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, float]]:
+    """All merges (left, right, height) of weighted centres.
+
+    Leaves are nodes 0 to n - 1, and the i-th merge makes node n + i.
+    """
+    c, n = centres.astype(float), sizes.astype(float)
+    nodes = np.arange(len(c))
+    merges = []
+    for made in range(len(c), 2 * len(c) - 1):
+        cost = merge_cost(c, n)
+        i, j = np.unravel_index(np.argmin(cost), cost.shape)
+        merges.append((int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j])), float(np.sqrt(2 * cost[i, j]))))
         c[i] = (n[i] * c[i] + n[j] * c[j]) / (n[i] + n[j])
         n[i] += n[j]
-        alive[j] = False
-        members[i] += members.pop(j)
-    for g, (_, mem) in enumerate(sorted(members.items(), key=lambda kv: -n[kv[0]])):
-        for m in mem:
-            groups[m] = g + 1
-    return np.array(groups)
+        nodes[i] = made
+        c, n, nodes = np.delete(c, j, axis=0), np.delete(n, j), np.delete(nodes, j)
+    return merges
 
 
-def ward_clusters(spark: SparkSession, tables_dir: str, k: int = 4, leaves: int = 500) -> DataFrame:
-    """Ward labels 1..k for every shopper from min-max scaled features.
-
-    Exact Ward on all rows is quadratic; the tree here is built on up to
-    ``leaves`` k-means micro-clusters (weighted by size), which is exact when
-    there are no more distinct points than leaves and approximate otherwise.
+def ward_merges(centres: np.ndarray, sizes: np.ndarray, target: int) -> np.ndarray:
+    """Group ids 1..target of weighted centres under Ward's hierarchy, the largest group first."""
+    members = {i: [i] for i in range(len(centres))}
+    for made, (left, right, _) in enumerate(ward_tree(centres, sizes)[:len(centres) - target], start=len(centres)):
+        members[made] = members.pop(left) + members.pop(right)
+    groups = np.zeros(len(centres), dtype=int)
+    for group, leaves in enumerate(sorted(members.values(), key=lambda m: -sizes[m].sum()), start=1):
+        groups[leaves] = group
+    return groups
+
+
+def ward_leaves(spark: SparkSession, tables_dir: str, leaves: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """(shoppers with their leaf, leaf means, leaf sizes) on min-max scaled features.
+
+    Exact Ward on all rows is quadratic.  The hierarchy stands on at most
+    ``leaves`` k-means micro-clusters weighted by size, whose means and sizes
+    are all that Ward's criterion needs.
     """
     raw = behaviour(load_shoppers(spark, tables_dir)).select("master_id", *FEATURES).cache()
     scaled = apply_min_max(raw, fit_range(raw, FEATURES)).cache()
-    distinct_points = scaled.select(*FEATURES).distinct().limit(leaves + 1).count()
-    n_leaves = min(leaves, max(distinct_points, k))
-    micro = kmeans.fit_many(scaled, "master_id", FEATURES, [n_leaves], max_iter=20)[n_leaves]
-    used = np.flatnonzero(micro.counts > 0)
-    centres, sizes = micro.centres[used], micro.counts[used]
-    groups = ward_merges(centres, sizes, min(k, len(used)))
-    assigned = scaled.select("master_id", kmeans.nearest_centre_udf(centres)(*FEATURES).alias("leaf"))
-    mapping = spark.createDataFrame([(int(i), int(g)) for i, g in enumerate(groups)], "leaf int, cluster int")
-    return assigned.join(F.broadcast(mapping), "leaf").select("master_id", "cluster")
+    micro = kmeans.fit_many(scaled, "master_id", FEATURES, [leaves], max_iter=20)[leaves]
+    assigned = scaled.withColumn("leaf", kmeans.nearest_centre_udf(micro.centres)(*FEATURES))
+    rows = assigned.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in FEATURES]).orderBy("leaf").collect()
+    dense = spark.createDataFrame([(r.leaf, i) for i, r in enumerate(rows)], "leaf int, node int")
+    means = np.array([[r[c] for c in FEATURES] for r in rows])
+    return assigned.join(F.broadcast(dense), "leaf").select("master_id", "node"), means, np.array([r.n for r in rows])
+
+
+def ward_clusters(spark: SparkSession, tables_dir: str, k: int = 4, leaves: int = 500) -> DataFrame:
+    """Ward labels 1..k for every shopper from min-max scaled features."""
+    assigned, means, sizes = ward_leaves(spark, tables_dir, leaves)
+    groups = ward_merges(means, sizes, min(k, len(means)))
+    mapping = spark.createDataFrame([(i, int(g)) for i, g in enumerate(groups)], "node int, cluster int")
+    return assigned.join(F.broadcast(mapping), "node").select("master_id", "cluster")
+
+
+def dendrogram_top(means: np.ndarray, sizes: np.ndarray, top: int) -> list[tuple]:
+    """(node, left, right, height, customers, *means) of the last ``top`` clusters and the merges above them."""
+    groups = ward_merges(means, sizes, min(top, len(means)))
+    nodes = []
+    for group in range(1, groups.max() + 1):
+        inside = groups == group
+        nodes.append((None, None, None, int(sizes[inside].sum()), np.average(means[inside], axis=0, weights=sizes[inside])))
+    for left, right, height in ward_tree(np.array([n[4] for n in nodes]), np.array([n[3] for n in nodes])):
+        pair = nodes[left], nodes[right]
+        customers = [n[3] for n in pair]
+        nodes.append((left + 1, right + 1, height, sum(customers), np.average([n[4] for n in pair], axis=0, weights=customers)))
+    return [(i, *node[:4], *map(float, node[4])) for i, node in enumerate(nodes, start=1)]
+
+
+def ward_merge_table(spark: SparkSession, tables_dir: str, top: int = 10, leaves: int = 500) -> DataFrame:
+    """The top of the shoppers' Ward hierarchy as a dendrogram's data: its last clusters and their merges."""
+    _, means, sizes = ward_leaves(spark, tables_dir, leaves)
+    columns = "node int, left int, right int, height double, customers bigint, " + ", ".join(f"{c} double" for c in FEATURES)
+    return spark.createDataFrame(dendrogram_top(means, sizes, top), columns)

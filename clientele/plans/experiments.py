@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions import special
 from clientele.operators.quantiles import median_column, quantile_column
+from clientele.operators.metrics import false_discovery
 from clientele.operators.ranking import midranks, row_number_within
 from clientele.sources.tables import load_table
 from clientele.sources.trials import METRICS, validate_trials
@@ -190,3 +191,13 @@ def ab_test_report(spark: SparkSession, tables_dir: str, output: str | None = No
         from clientele.sources.tables import write_table
         write_table(result, output)
     return result
+
+
+def ab_false_discovery(spark: SparkSession, tables_dir: str, rate: float = ALPHA) -> DataFrame:
+    """Which differences hold up when all experiments are read together.
+
+    Of the rows marked as a discovery, at most ``rate`` are expected to be chance.
+    """
+    tested = test_report(observations(spark, tables_dir)).filter(F.col("p_value").isNotNull())
+    corrected = false_discovery(tested.select(*GROUP, "test", "p_value", "significant"), "p_value", GROUP)
+    return corrected.select(*GROUP, "test", "p_value", "q_value", "significant", (F.col("q_value") < rate).alias("discovery"))

@@ -19,7 +19,7 @@ from clientele.functions import lifetime_math as lm
 from clientele.operators import cleaning
 from clientele.operators.fitting import fit_penalized, standard_errors
 from clientele.operators.quantiles import bin_by_edges, quantile_edges
-from clientele.plans.rfm import load_shoppers, unique_shoppers, with_anchor
+from clientele.plans.rfm import load_shoppers, rfm_segmentation, unique_shoppers, with_anchor
 from clientele.sources.tables import write_table
 
 CAP_COLUMNS = ("order_num_total_ever_online", "order_num_total_ever_offline",
@@ -221,3 +221,18 @@ def clv_prediction(spark: SparkSession, tables_dir: str, output: str | None = No
     if output:
         write_table(result, output)
     return result
+
+
+def segment_values(segments: DataFrame, values: DataFrame) -> DataFrame:
+    """Customers, spend and future value per RFM segment and value tier ('none' without a forecast)."""
+    valued = segments.select("master_id", "segment", "monetary").join(values.select("master_id", "clv", "tier"), "master_id", "left")
+    cells = (valued.groupBy("segment", F.coalesce("tier", F.lit("none")).alias("tier"))
+             .agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("spend"),
+                  F.coalesce(F.sum("clv"), F.lit(0.0)).alias("clv")))
+    total = values.agg(F.sum("clv").alias("_total"))
+    return cells.crossJoin(F.broadcast(total)).select("*", F.try_divide("clv", "_total").alias("clv_share")).drop("_total")
+
+
+def segment_value_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the future value sits: RFM segments crossed with lifetime-value tiers."""
+    return segment_values(rfm_segmentation(spark, tables_dir), clv_prediction(spark, tables_dir))

@@ -23,6 +23,11 @@ MIN_SCORE = 3.5
 TOP_K = 5
 
 
+def best_first(score: str):
+    """Descending order in which scores that differ only by rounding are ties."""
+    return F.round(score, 9).desc()
+
+
 def guarded_corr(x: str, y: str):
     """Pearson correlation, null with fewer than two pairs or a constant side."""
     return F.when((F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
@@ -90,7 +95,7 @@ def user_based(ratings: DataFrame, matrix: DataFrame, target_users: DataFrame, m
               .groupBy("target_user", "movieId")
               .agg(F.avg(F.col("corr") * F.col("rating")).alias("score"))
               .filter(F.col("score") > min_score))
-    top = top_k_per_group(scored, ["target_user"], [F.col("score").desc(), F.col("movieId").asc()], k)
+    top = top_k_per_group(scored, ["target_user"], [best_first("score"), F.col("movieId").asc()], k)
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "score")
 
 
@@ -131,7 +136,7 @@ def item_based(matrix: DataFrame, seed: DataFrame, movie_titles: DataFrame, k: i
             .filter(F.col("movieId") != F.col("seed"))
             .groupBy("seed", "movieId").agg(guarded_corr("seed_rating", "rating").alias("corr"))
             .filter(F.col("corr").isNotNull()))
-    best = top_k_per_group(corr, ["seed"], [F.col("corr").desc(), F.col("movieId").asc()], k)
+    best = top_k_per_group(corr, ["seed"], [best_first("corr"), F.col("movieId").asc()], k)
     top = seed.select("target_user", F.col("movieId").alias("seed")).join(best, "seed")
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "corr")
 
@@ -166,3 +171,24 @@ def hybrid_recommendations(spark: SparkSession, tables_dir: str, output: str | N
     if output:
         write_table(result, output)
     return result
+
+
+def backtest(ratings: DataFrame, target_users: DataFrame, movie_titles: DataFrame, cutoff: str, liked: float = 4.0) -> DataFrame:
+    """How the recommendations made from ratings before ``cutoff`` fared afterwards, per recommender."""
+    distinct = ratings.distinct()
+    before = F.col("timestamp") < F.lit(cutoff)
+    history = distinct.filter(before)
+    made = hybrid(history, history, target_users, movie_titles).select("source", "target_user", "movieId")
+    later = (distinct.filter(~before).join(target_users, F.col("userId") == F.col("target_user"), "left_semi")
+             .groupBy(F.col("userId").alias("target_user"), "movieId").agg(F.max("rating").alias("best")))
+    counts = made.join(later, ["target_user", "movieId"], "left").groupBy("source").agg(
+        F.countDistinct("target_user").alias("users"), F.count(F.lit(1)).alias("recommended"),
+        F.count("best").alias("rated"), F.count_if(F.col("best") >= liked).alias("liked"))
+    sources = ratings.sparkSession.createDataFrame([("user_based",), ("item_based",)], "source string")
+    return (sources.join(counts, "source", "left").fillna(0, ["users", "recommended", "rated", "liked"])
+            .withColumn("hit_rate", F.try_divide("rated", "recommended")))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2018-01-01 00:00:00") -> DataFrame:
+    """Recommendations as they would have been made at ``cutoff``, checked against later ratings."""
+    return backtest(load_ratings(spark, tables_dir), targets(spark, tables_dir), titles(spark, tables_dir), cutoff)

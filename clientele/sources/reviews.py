@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.sources.tables import load_table, write_table
+from clientele.session import scratch_path
+from clientele.sources.tables import load_table, read_csv, write_csv, write_table
 
 REVIEW_COLUMNS = ("reviewerID", "asin", "reviewerName", "reviewText", "summary", "overall", "unixReviewTime",
                   "review_date", "day_diff", "helpful_yes", "total_vote")
@@ -55,3 +56,11 @@ def review_ingest(spark: SparkSession, tables_dir: str, output: str | None = Non
     if quarantine_output:
         write_table(quarantine, quarantine_output)
     return clean
+
+
+def review_csv_exchange(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write all reviews as CSV files for other systems, and return what such files hold when read back."""
+    reviews = load_table(spark, tables_dir, "reviews")
+    path = output or scratch_path(spark, "reviews-csv")
+    write_csv(reviews, path)
+    return read_csv(spark, path, schema=reviews.schema)

@@ -30,24 +30,31 @@ def load_table(spark: SparkSession, tables_dir: str, name: str,
     return df
 
 
+# One format for both directions.  Quotes inside a text are doubled, line breaks and outer
+# white space stay, and only "\n" outside quotes ends a row.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+# Stands for a cell with nothing in it while a file is read, so that null and "" stay apart.
+NO_VALUE = "\u0000null"
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",",
              schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header row; ``;``-separated files pass ``sep=";"``.
 
-    Without a schema the column types are inferred, which costs an extra pass;
-    production jobs should declare one.
+    An empty cell is null, and ``""`` is empty text.  Texts may hold line
+    breaks, so each file is read by one task.  Without a schema the column types
+    are inferred, which costs an extra pass; production jobs should declare one.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    reader = spark.read.options(**CSV_FORMAT, sep=sep, multiLine=True, nullValue=NO_VALUE, emptyValue="")
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", True).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV part files with a header row."""
-    df.write.mode(mode).option("header", header).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as CSV files with a header row, none longer than ``rows_per_file``."""
+    df.write.mode(mode).options(**CSV_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,

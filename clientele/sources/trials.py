@@ -28,7 +28,13 @@ def arm_of(sheet: str = "sheet"):
 
 
 def validate_trials(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = raw.dropDuplicates(["workbook", "sheet", "row_no"]).withColumn("arm", arm_of())
+    """(clean observations, quarantined rows); copies of a sheet row count once."""
+    return sort_out(raw.dropDuplicates(["workbook", "sheet", "row_no"]))
+
+
+def sort_out(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct sheet rows into observations of an arm and rows with a reason to reject them."""
+    rows = sheet_rows.withColumn("arm", arm_of())
     blank = F.col(METRICS[0]).isNull()
     for m in METRICS[1:]:
         blank = blank & F.col(m).isNull()
@@ -46,15 +52,3 @@ def trial_ingest(spark: SparkSession, tables_dir: str, output: str | None = None
     if quarantine_output:
         write_table(quarantine, quarantine_output)
     return clean
-
-
-def workbook_ingest(spark: SparkSession, workbooks_dir: str, output: str | None = None,
-                    quarantine_output: str | None = None) -> DataFrame:
-    """The same clean table straight from a folder of experiment workbooks (.xlsx)."""
-    from clientele.sources.workbooks import read_workbooks
-    clean, quarantine = validate_trials(read_workbooks(spark, workbooks_dir))
-    if output:
-        write_table(clean, output)
-    if quarantine_output:
-        write_table(quarantine, quarantine_output)
-    return clean

@@ -1,7 +1,6 @@
 import zipfile
 
-from clientele.sources.trials import validate_trials
-from clientele.sources.workbooks import read_workbooks, sheets_of
+from clientele.sources.workbooks import read_workbooks, sheets_of, validate_workbooks, workbook_files, workbook_ingest
 
 
 def _write_xlsx(path, sheets):
@@ -45,21 +44,32 @@ def _write_xlsx(path, sheets):
             z.writestr(f"xl/worksheets/sheet{i + 1}.xml", xml)
 
 
-def test_reads_sheets_and_feeds_trial_ingest(spark, tmp_path):
+def test_reads_sheets_and_sets_damaged_files_aside(spark, tmp_path):
     header = ["Impression", "Click", "Purchase", "Earning"]
     _write_xlsx(tmp_path / "exp1.xlsx", {
-        "Control Group": [header, [100.5, 5, 1, 10.25], [200, 6, 2, None], [None, None, None, None]],
-        " test group ": [[h.lower() for h in header], [150, 7, 3, 12], [160, "n/a", 4, 13]],
+        "Control Group": [header, [100.5, 5, 1, 10.25], [None] * 4, [200, 6, 2, None]],
+        " test group ": [header[::-1], [12, 3, 7, 150], [13, 4, "n/a", 160]],
         "Notes": [["Impression"], [1]],
     })
     _write_xlsx(tmp_path / "exp2.xlsx", {"Control Group": [header, [1, 2, 3, 4]], "Test Group": [header, [5, 6, 7, 8]]})
+    # Made up for the test: an upload that broke off, and two without content.
+    (tmp_path / "cut.xlsx").write_bytes((tmp_path / "exp2.xlsx").read_bytes()[:300])
+    blank = spark.createDataFrame([("empty.xlsx", b""), ("null.xlsx", None)], "workbook string, content binary")
     assert list(sheets_of((tmp_path / "exp1.xlsx").read_bytes())) == ["Control Group", " test group ", "Notes"]
-    rows = read_workbooks(spark, str(tmp_path))
-    got = {(r.workbook, r.sheet, r.row_no): r for r in rows.collect()}
-    assert got[("exp1.xlsx", "Control Group", 1)].Impression == 100.5
-    assert got[("exp1.xlsx", " test group ", 2)].Click is None
-    assert len(got) == 8
-    clean, quarantine = validate_trials(rows)
-    assert clean.count() == 6
-    reasons = sorted(r.reason for r in quarantine.collect())
-    assert reasons == ["blank row", "unknown sheet"]
+    files = workbook_files(spark, str(tmp_path)).union(blank)
+    assert read_workbooks(files).filter("problem is null").count() == 8
+    clean, quarantine = validate_workbooks(files)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in clean.collect()}
+    assert got == {("exp1.xlsx", "control", 1): (100.5, 5, 1, 10.25), ("exp1.xlsx", "control", 3): (200, 6, 2, None),
+                   ("exp1.xlsx", "test", 1): (150, 7, 3, 12), ("exp1.xlsx", "test", 2): (160, None, 4, 13),
+                   ("exp2.xlsx", "control", 1): (1, 2, 3, 4), ("exp2.xlsx", "test", 1): (5, 6, 7, 8)}
+    reasons = {(r.workbook, r.reason.split(":")[0]) for r in quarantine.collect()}
+    assert reasons == {("exp1.xlsx", "blank row"), ("exp1.xlsx", "unknown sheet"), ("cut.xlsx", "cannot be opened"),
+                       ("empty.xlsx", "cannot be opened"), ("null.xlsx", "cannot be opened")}
+
+
+def test_uploaded_workbooks_are_written(spark, tables, tmp_path):
+    clean = workbook_ingest(spark, tables, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    written = spark.read.parquet(str(tmp_path / "clean"))
+    assert written.count() == clean.count() == clean.select("workbook", "arm", "row_no").distinct().count() > 0
+    assert spark.read.parquet(str(tmp_path / "quarantine")).filter("reason like 'cannot be opened%'").count() > 0
