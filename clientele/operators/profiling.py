@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from clientele.operators.quantiles import quantile_column
+from clientele.operators.quantiles import quantile_table
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -33,22 +33,14 @@ def table_profile(df: DataFrame, probs: Sequence[float] = (0.0, 0.05, 0.5, 0.95,
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_n{i}"))
-        if isinstance(f.dataType, NumericType):
-            aggs.append(quantile_column(f.name, probs).alias(f"_q{i}"))
-        else:
-            aggs.append(F.lit(None).cast("array<double>").alias(f"_q{i}"))
     row = df.agg(*aggs)
     entries = [F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column"),
                         F.lit(f.dataType.simpleString()).alias("type"),
-                        F.col(f"_n{i}").alias("nulls"), F.col(f"_q{i}").alias("q"))
+                        F.col(f"_n{i}").alias("nulls"))
                for i, f in enumerate(fields)]
-    long = row.select("_rows", F.explode(F.array(*entries)).alias("e"))
-    return long.select(
-        F.col("e.pos").alias("_pos"),
-        F.col("e.column").alias("column"), F.col("e.type").alias("type"),
-        F.col("_rows").alias("rows"), F.col("e.nulls").alias("nulls"),
-        *[F.col("e.q")[j].alias(n) for j, n in enumerate(names)],
-    ).orderBy("_pos").drop("_pos")
+    long = row.select("_rows", F.explode(F.array(*entries)).alias("e")).select("_rows", "e.*")
+    return long.join(quantile_table(df, numeric_columns(df), probs), "column", "left").orderBy("pos").select(
+        "column", "type", F.col("_rows").alias("rows"), "nulls", *[F.col("q")[j].alias(n) for j, n in enumerate(names)])
 
 
 def describe(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
@@ -58,19 +50,16 @@ def describe(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"_c{i}"), F.avg(x).alias(f"_m{i}"),
                  F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-                 F.max(x).alias(f"_hi{i}"), quantile_column(x, probs).alias(f"_q{i}")]
+                 F.max(x).alias(f"_hi{i}")]
     row = df.agg(*aggs)
     entries = [F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column"),
                         F.col(f"_c{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
                         F.when(F.col(f"_c{i}") >= 2, F.col(f"_s{i}")).alias("std"),
-                        F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"),
-                        F.col(f"_q{i}").alias("q"))
+                        F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
                for i, c in enumerate(cols)]
-    e = row.select(F.explode(F.array(*entries)).alias("e"))
-    return e.select(
-        "e.column", "e.count", "e.mean", "e.std", "e.min",
-        *[F.col("e.q")[j].alias(n) for j, n in enumerate(names)], "e.max",
-    )
+    long = row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return long.join(quantile_table(df, cols, probs), "column", "left").orderBy("pos").select(
+        "column", "count", "mean", "std", "min", *[F.col("q")[j].alias(n) for j, n in enumerate(names)], "max")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:

@@ -1,83 +1,66 @@
 """Exact, linearly interpolated quantiles and quantile bins.
 
-``percentile`` is exact and interpolates between order statistics the same
-way as the usual ``linear`` definition: position (n - 1) p, then a weighted
-mean of its two neighbours.  Its partial aggregates are value -> count maps,
-so memory follows the number of distinct values per group, not rows, and a
-table-wide quantile merges one such map in a single task.  For columns with
-many distinct values ``column_quantiles`` switches to a distributed path:
-count rows per distinct value, take skew-safe running totals in value order
-and pick the order statistics at the needed ranks.
+A quantile at p of n values stands at position (n - 1) p, between two
+neighbours whose weighted mean it is.  Values are counted, put in order over
+all tasks with running totals, and read off at the ranks that are needed, so
+neither a column nor a group has to fit into one task.  NaN counts as missing.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.operators.ranking import running_totals
 
-def _numbers(col: str | Column) -> Column:
-    """The column as doubles; NaN counts as missing, as in the ranked path."""
-    c = (F.col(col) if isinstance(col, str) else col).cast("double")
-    return F.when(~F.isnan(c), c)
 
+def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], name: str = "q") -> DataFrame:
+    """Exact per-group quantiles without holding a group's values in one task.
 
-def quantile_column(col: str | Column, probs: Sequence[float]) -> Column:
-    """Array of exact quantiles of ``col`` at ``probs`` (nulls ignored)."""
-    return F.percentile(_numbers(col), F.array(*[F.lit(float(p)) for p in probs]))
-
-
-def median_column(col: str | Column) -> Column:
-    return F.percentile(_numbers(col), F.lit(0.5))
-
-
-# Above this many distinct values a table-wide quantile uses the distributed rank path.
-MAX_MAP_VALUES = 1_000_000
-
+    Rows are reduced to (group, value) counts, running totals in (group, value)
+    order give each value's rank range inside its group, and each needed rank
+    is matched to its range by an equi-join on the group plus a range filter.
+    Null and NaN values are left out, and so are groups with a null key.
+    Returns one row per group with ``name`` = array of quantiles in ``probs`` order.
+    """
+    by = list(by)
+    counts = (df.select(*by, F.col(value).cast("double").alias("_v"))
+              .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    cum = running_totals(counts, [*[F.col(b) for b in by], F.col("_v")], ["_n"])
+    starts = cum.groupBy(*by).agg(F.min(F.col("_n_cum") - F.col("_n")).alias("_start"),
+                                  F.sum("_n").alias("_total"))
+    local = cum.join(starts, by).select(*by, "_v", (F.col("_n_cum") - F.col("_start")).alias("_hi_rank"),
+                                        (F.col("_n_cum") - F.col("_start") - F.col("_n")).alias("_lo_rank"))
+    h = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    targets = starts.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.floor(x).cast("long").alias("lo"), F.ceil(x).cast("long").alias("hi"),
+                 (x - F.floor(x)).alias("frac")) for i, x in enumerate(h)])).alias("t")).select(*by, "t.*")
+    picks = F.explode(F.array(F.struct(F.lit("lo").alias("side"), F.col("lo").alias("r")),
+                              F.struct(F.lit("hi").alias("side"), F.col("hi").alias("r"))))
+    wanted = targets.select(*by, "i", "frac", picks.alias("w")).select(*by, "i", "frac", "w.side", "w.r")
+    hits = wanted.join(local, by).filter((F.col("_lo_rank") <= F.col("r")) & (F.col("r") < F.col("_hi_rank")))
+    per_prob = hits.groupBy(*by, "i").agg(
+        F.first("frac").alias("frac"),
+        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo_v"),
+        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi_v"))
+    per_prob = per_prob.withColumn("qv", F.col("lo_v") + F.col("frac") * (F.col("hi_v") - F.col("lo_v")))
+    return per_prob.groupBy(*by).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "qv"))), lambda e: e["qv"]).alias(name))
 
-def ranked_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact quantiles of one column without holding its values in one task."""
-    from clientele.operators.ranking import running_totals
-    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-              .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-    cum = running_totals(counts, [F.col("v")], ["n"])
-    total = cum.agg(F.max("n_cum")).first()[0]
-    if not total:
-        return [None] * len(probs)
-    spark = df.sparkSession
-    wanted = sorted({r for p in probs for r in (int(math.floor((total - 1) * p)), int(math.ceil((total - 1) * p)))})
-    ranks = spark.createDataFrame([(r,) for r in wanted], "r long")
-    hits = cum.join(F.broadcast(ranks), (F.col("n_cum") - F.col("n") <= F.col("r")) & (F.col("r") < F.col("n_cum")))
-    value_at = {row.r: row.v for row in hits.select("r", "v").collect()}
-    out = []
-    for p in probs:
-        h = (total - 1) * p
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        out.append(value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]))
-    return out
 
+def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], name: str = "q") -> DataFrame:
+    """(column, ``name``) with the quantiles of each of ``cols`` that has values, all from one pass."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    return group_quantiles(df.select(F.inline(cells)), ["column"], "value", probs, name)
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     max_map_values: int = MAX_MAP_VALUES) -> dict[str, list]:
-    """Quantiles of several columns, returned to the driver.
 
-    The result holds len(cols) * len(probs) numbers whatever the table size.
-    Columns with at most ``max_map_values`` distinct values (by a HyperLogLog
-    estimate) share one ``percentile`` pass; the others take the ranked path.
-    """
-    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if sizes[c] <= max_map_values]
-    out: dict[str, list] = {}
-    if small:
-        row = df.agg(*[quantile_column(c, probs).alias(c) for c in small]).first()
-        out.update({c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = ranked_quantiles(df, c, probs)
-    return out
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+    """Quantiles of several columns on the driver: len(cols) * len(probs) numbers whatever the table size."""
+    found = {row["column"]: list(row["q"]) for row in quantile_table(df, cols, probs).collect()}
+    return {c: found.get(c, [None] * len(probs)) for c in cols}
 
 
 def quantile_edges(df: DataFrame, col: str, k: int) -> list[float]:
@@ -112,48 +95,3 @@ def ranked_qcut(rank: str | Column, n: str | Column | int, k: int) -> Column:
     total = F.lit(n) if isinstance(n, int) else (F.col(n) if isinstance(n, str) else n)
     scaled = F.ceil((r - 1) * F.lit(k) / (total - 1))
     return F.when(total <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), scaled)).cast("int")
-
-
-def ranked_group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                           name: str = "q") -> DataFrame:
-    """Exact per-group quantiles without holding a group's values in one task.
-
-    Rows are reduced to (group, value) counts, running totals in (group, value)
-    order give each value's rank range inside its group, and each needed rank
-    is matched to its range by an equi-join on the group plus a range filter.
-    Returns one row per group with ``name`` = array of quantiles in ``probs`` order.
-    """
-    from clientele.operators.ranking import running_totals
-    by = list(by)
-    counts = (df.select(*by, F.col(value).cast("double").alias("_v"))
-              .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    cum = running_totals(counts, [*[F.col(b) for b in by], F.col("_v")], ["_n"])
-    starts = cum.groupBy(*by).agg(F.min(F.col("_n_cum") - F.col("_n")).alias("_start"),
-                                  F.sum("_n").alias("_total"))
-    local = cum.join(starts, by).select(*by, "_v", (F.col("_n_cum") - F.col("_start")).alias("_hi_rank"),
-                                        (F.col("_n_cum") - F.col("_start") - F.col("_n")).alias("_lo_rank"))
-    h = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
-    targets = starts.select(*by, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.floor(x).cast("long").alias("lo"), F.ceil(x).cast("long").alias("hi"),
-                 (x - F.floor(x)).alias("frac")) for i, x in enumerate(h)])).alias("t")).select(*by, "t.*")
-    picks = F.explode(F.array(F.struct(F.lit("lo").alias("side"), F.col("lo").alias("r")),
-                              F.struct(F.lit("hi").alias("side"), F.col("hi").alias("r"))))
-    wanted = targets.select(*by, "i", "frac", picks.alias("w")).select(*by, "i", "frac", "w.side", "w.r")
-    hits = wanted.join(local, by).filter((F.col("_lo_rank") <= F.col("r")) & (F.col("r") < F.col("_hi_rank")))
-    per_prob = hits.groupBy(*by, "i").agg(
-        F.first("frac").alias("frac"),
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi_v"))
-    per_prob = per_prob.withColumn("qv", F.col("lo_v") + F.col("frac") * (F.col("hi_v") - F.col("lo_v")))
-    return per_prob.groupBy(*by).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "qv"))), lambda e: e["qv"]).alias(name))
-
-
-def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], name: str = "q",
-                    max_map_values: int = MAX_MAP_VALUES) -> DataFrame:
-    """Per-group exact quantiles: ``percentile`` when values are few, the ranked path otherwise."""
-    distinct = df.agg(F.approx_count_distinct(value)).first()[0]
-    if distinct <= max_map_values:
-        return df.groupBy(*by).agg(quantile_column(value, probs).alias(name))
-    return ranked_group_quantiles(df, by, value, probs, name)

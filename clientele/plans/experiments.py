@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions import special
-from clientele.operators.quantiles import median_column, quantile_column
+from clientele.operators.quantiles import group_quantiles
 from clientele.operators.metrics import false_discovery
 from clientele.operators.ranking import midranks, row_number_within
 from clientele.sources.tables import load_table
@@ -32,13 +32,13 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arm_summary(obs: DataFrame) -> DataFrame:
-    q = quantile_column("value", [0.25, 0.5, 0.75])
     agg = obs.groupBy(*ARM_GROUP).agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("_sd"),
-        F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
-    return agg.select(*ARM_GROUP, "count", "mean", F.when(F.col("count") > 1, F.col("_sd")).alias("std"), "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-                      "max")
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = group_quantiles(obs, ARM_GROUP, "value", [0.25, 0.5, 0.75], "_q")
+    return agg.join(quartiles, ARM_GROUP, "left").select(
+        *ARM_GROUP, "count", "mean", F.when(F.col("count") > 1, F.col("_sd")).alias("std"), "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
 
 
 def ab_arm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def ab_welch_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def levene(obs: DataFrame) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) statistic and its F-distribution p-value."""
-    medians = obs.groupBy(*ARM_GROUP).agg(median_column("value").alias("_med"))
+    medians = group_quantiles(obs, ARM_GROUP, "value", [0.5], "_q").select(*ARM_GROUP, F.col("_q")[0].alias("_med"))
     z = obs.join(medians, ARM_GROUP).withColumn("z", F.abs(F.col("value") - F.col("_med")))
     arms = z.groupBy(*ARM_GROUP).agg(F.count(F.lit(1)).alias("n"), F.avg("z").alias("zbar"),
                                      (F.var_pop("z") * F.count(F.lit(1))).alias("within"),

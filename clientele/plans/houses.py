@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, encoding, profiling
 from clientele.operators.metrics import regression_metrics as error_metrics
-from clientele.operators.quantiles import median_column
+from clientele.operators.quantiles import group_quantiles
 from clientele.operators.splits import kfold
 from clientele.sources.houses import load_houses
 from clientele.sources.tables import load_table
@@ -61,5 +61,5 @@ def kfold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5) -> Da
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A neighbourhood-median price guess scored against actual prices."""
     sales = load_table(spark, tables_dir, "house_sales", ["Neighborhood", "SalePrice"])
-    medians = sales.groupBy("Neighborhood").agg(median_column("SalePrice").alias("pred"))
+    medians = group_quantiles(sales, ["Neighborhood"], "SalePrice", [0.5]).select("Neighborhood", F.col("q")[0].alias("pred"))
     return error_metrics(sales.join(medians, "Neighborhood", "left"), "SalePrice", "pred")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from clientele.functions.columns import bracket_list, number_or, trimmed
-from clientele.operators.quantiles import column_quantiles, ranked_quantiles
+from clientele.operators.quantiles import column_quantiles
 from clientele.plans import recommend
 from clientele.sources.trials import validate_trials
 from clientele.streaming import jobs
@@ -59,7 +59,7 @@ def test_sheet_names_may_end_in_newlines(spark):
 
 def test_nan_counts_as_missing_in_every_quantile(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (float("nan"),), (None,)], "x double")
-    assert column_quantiles(df, ["x"], [0.5])["x"] == ranked_quantiles(df, "x", [0.5]) == [2.0]
+    assert column_quantiles(df, ["x"], [0.5]) == {"x": [2.0]}
 
 
 def test_hot_movie_does_not_pair_everyone(spark):

@@ -124,27 +124,27 @@ def test_unknown_grade_fails(spark):
         ordinal_encode(df, ["g"], houses.GRADE_ORDER).collect()
 
 
-def test_ranked_quantiles_match_percentile(spark):
-    from clientele.operators.quantiles import column_quantiles, ranked_quantiles
+def test_column_quantiles_match_percentile(spark):
+    from clientele.operators.quantiles import column_quantiles
     df = spark.range(0, 5000, numPartitions=6).select(
         ((F.col("id") * 7919) % 1013 / 7.0).alias("x"), (F.col("id") % 3).cast("double").alias("y"))
     df = df.union(spark.createDataFrame([(None, None)], "x double, y double"))
     probs = [0.0, 0.01, 0.05, 0.25, 0.5, 0.95, 0.99, 1.0]
-    exact = column_quantiles(df, ["x", "y"], probs)
-    forced = column_quantiles(df, ["x", "y"], probs, max_map_values=0)
+    want = df.agg(*[F.percentile(c, F.array(*map(F.lit, probs))).alias(c) for c in ("x", "y")]).first()
+    got = column_quantiles(df, ["x", "y"], probs)
     for c in ("x", "y"):
-        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(exact[c], forced[c]))
-    assert ranked_quantiles(df.filter("x is null"), "x", [0.5]) == [None]
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[c], want[c], strict=True))
+    assert column_quantiles(df.filter("x is null"), ["x"], [0.5]) == {"x": [None]}
 
 
-def test_ranked_group_quantiles_match_percentile(spark):
-    from clientele.operators.quantiles import group_quantiles, ranked_group_quantiles
+def test_group_quantiles_match_percentile(spark):
+    from clientele.operators.quantiles import group_quantiles
     df = spark.range(0, 6000, numPartitions=5).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 997 / 3.0).alias("v"))
     df = df.union(spark.createDataFrame([(5, 1.5), (3, None)], "g long, v double"))
     probs = [0.0, 0.1, 0.5, 0.75, 1.0]
-    want = {r.g: r.q for r in group_quantiles(df, ["g"], "v", probs).collect()}
-    got = {r.g: r.q for r in ranked_group_quantiles(df, ["g"], "v", probs).collect()}
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, probs))).alias("q")).collect()}
+    got = {r.g: r.q for r in group_quantiles(df, ["g"], "v", probs).collect()}
     assert set(got) == {0, 1, 2, 5}
     for g, qs in got.items():
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(qs, want[g]))
