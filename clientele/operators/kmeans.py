@@ -5,8 +5,8 @@ the nearest centre under every k being fitted and returns per-cluster sums,
 counts and squared distances (a few numbers per centre).  The driver only
 combines those partial sums, so the work grows with the data on the
 executors while the driver's state stays bounded by the centres.  Initial
-centres come from k-means++ on a bounded sample chosen by key hash, so the
-fits repeat exactly across runs.
+centres are drawn from all rows by key hash, so the fits repeat exactly
+across runs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 10000
+SEED_PASSES = 4
 
 
 @dataclass
@@ -28,22 +28,16 @@ class KMeansFit:
     counts: np.ndarray
     inertia: float
     iterations: int
-    converged: bool
 
 
-def hashed_sample(df: DataFrame, key: str, cols: Sequence[str], rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Up to ``rows`` rows with the smallest key hashes (a distributed top-k)."""
-    picked = df.orderBy(F.xxhash64(F.lit("kmeans-seed"), F.col(key)), F.col(key)).limit(rows).select(*cols)
-    return np.array([[float(v) for v in r] for r in picked.collect()])
-
-
-def kmeans_plus_plus(points: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
+def kmeans_plus_plus(points: np.ndarray, weights: np.ndarray, k: int, seed: int = 42) -> np.ndarray:
+    """``k`` of the weighted points, each drawn by its squared distance to those drawn before."""
     rng = np.random.default_rng(seed)
-    centres = [points[rng.integers(len(points))]]
+    centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
     d2 = ((points - centres[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(len(points)) if total <= 0 else rng.choice(len(points), p=d2 / total)
+        pull = weights * d2
+        idx = rng.integers(len(points)) if pull.sum() <= 0 else rng.choice(len(points), p=pull / pull.sum())
         centres.append(points[idx])
         d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(axis=1))
     return np.array(centres)
@@ -93,15 +87,44 @@ def _pass(df: DataFrame, cols: Sequence[str], centres: dict[int, np.ndarray]):
     return out
 
 
-def fit_many(df: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int], max_iter: int = 50,
+def _draw(df: DataFrame, key: str, cols: Sequence[str], centres: np.ndarray, rate: float, turn: int) -> np.ndarray:
+    """Rows drawn with a chance of ``rate`` times their squared distance to the nearest centre."""
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(turn), F.col(key)), 11) * F.lit(2.0 ** -53)
+
+    def pick(batches):
+        for pdf in batches:
+            if len(pdf):
+                _, d2 = _assign(pdf[list(cols)].to_numpy(dtype="float64"), centres)
+                yield pdf.loc[pdf["_chance"].to_numpy() < rate * d2, list(cols)]
+
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols], chance.alias("_chance"))
+    return np.array([tuple(r) for r in rows.mapInPandas(pick, ", ".join(f"`{c}` double" for c in cols)).collect()]).reshape(-1, len(cols))
+
+
+def spread_points(df: DataFrame, key: str, cols: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Some 2k points per pass drawn from all rows, far ones first, and how many rows are nearest to each (k-means||)."""
+    first = df.orderBy(F.xxhash64(F.col(key)), F.col(key)).select(*cols).first()
+    points = np.array([[float(v) for v in first]])
+    turn = 0
+    while True:
+        _, counts, cost = _pass(df, cols, {k: points})[k]
+        if not cost > 0 or (turn >= SEED_PASSES and len(points) >= k):
+            return points, counts
+        turn += 1
+        points = np.unique(np.concatenate([points, _draw(df, key, cols, points, 2 * k / cost, turn)]), axis=0)
+
+
+def fit_many(df: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int], max_iter: int = 1000,
              seed: int = 42, init: dict[int, np.ndarray] | None = None, tol: float = 0.0) -> dict[int, KMeansFit]:
     """Lloyd's algorithm for every k in ``ks`` at once.
 
-    A k stops when no centre moves by more than ``tol`` (0 means not at all).
+    A k is done when its centres stand still, or when a pass lowers its inertia
+    by no more than the share ``tol``.  Raises RuntimeError if one is not done
+    after ``max_iter`` passes.
     """
     if init is None:
-        sample = hashed_sample(df, key, cols)
-        init = {k: kmeans_plus_plus(sample, min(k, len(sample)), seed + k) for k in ks}
+        points, weights = spread_points(df, key, cols, max(ks))
+        init = {k: kmeans_plus_plus(points, weights, min(k, len(points)), seed + k) for k in ks}
     centres = {k: v.copy() for k, v in init.items()}
     active = set(ks)
     fits: dict[int, KMeansFit] = {}
@@ -111,15 +134,16 @@ def fit_many(df: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int], ma
             new = centres[k].copy()
             used = counts > 0
             new[used] = sums[used] / counts[used][:, None]
-            moved = bool(np.max(np.abs(new - centres[k]), initial=0.0) > tol)
+            still = np.allclose(new, centres[k], rtol=0, atol=1e-12)
+            level = tol > 0 and k in fits and fits[k].inertia - inertia <= tol * fits[k].inertia
             # The inertia belongs to the assignment against the centres used in this pass.
-            fits[k] = KMeansFit(centres[k], counts, inertia, it, not moved)
+            fits[k] = KMeansFit(centres[k], counts, inertia, it)
             centres[k] = new
-            if not moved:
+            if still or level:
                 active.discard(k)
         if not active:
-            break
-    return fits
+            return fits
+    raise RuntimeError(f"k-means did not settle in {max_iter} passes for k = {sorted(active)}")
 
 
 def nearest_centre_udf(centres: np.ndarray):

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clientele.operators import kmeans
 from clientele.operators.quantiles import group_quantiles
 from clientele.operators.scaling import apply_min_max, apply_standardize, fit_moments, fit_range
-from clientele.session import reliable_checkpoint
 from clientele.plans.rfm import BEHAVIOUR_FEATURES, behaviour, load_shoppers
 from clientele.sources.tables import write_table
 
@@ -39,16 +38,15 @@ def total_variance(z: DataFrame) -> float:
     return float(row["n"] * sum(row[c] or 0.0 for c in FEATURES))
 
 
-def fit_curve(z: DataFrame, ks, max_iter: int = 25, tol: float = 1e-4) -> dict[int, kmeans.KMeansFit]:
-    """k-means fits for every k > 1 in ``ks`` (standardized units, so ``tol`` is absolute)."""
+def fit_curve(z: DataFrame, ks, tol: float = 1e-3) -> dict[int, kmeans.KMeansFit]:
+    """k-means fits for every k > 1 in ``ks``, run until a pass gains less than the share ``tol``."""
     many = [k for k in ks if k > 1]
-    return kmeans.fit_many(z, "master_id", FEATURES, many, max_iter, tol=tol) if many else {}
+    return kmeans.fit_many(z, "master_id", FEATURES, many, tol=tol) if many else {}
 
 
-def inertia(z: DataFrame, ks, max_iter: int = 25, tol: float = 1e-4,
-            fits: dict | None = None) -> dict[int, float]:
+def inertia(z: DataFrame, ks, fits: dict | None = None) -> dict[int, float]:
     """Within-cluster squared distances for each k, all k fitted together."""
-    fits = fits if fits is not None else fit_curve(z, ks, max_iter, tol)
+    fits = fits if fits is not None else fit_curve(z, ks)
     curve = {k: f.inertia for k, f in fits.items()}
     if 1 in ks:
         curve[1] = total_variance(z)
@@ -85,35 +83,27 @@ def choose_k(spark: SparkSession, tables_dir: str, ks=range(2, 20)) -> DataFrame
 def nearest_centre(centres: np.ndarray):
     """Index of the nearest centre as a column expression (centres are literals)."""
     dist = [sum((F.col(c) - F.lit(float(ctr[j]))) ** 2 for j, c in enumerate(FEATURES)) for ctr in centres]
-    best = F.lit(0)
-    best_d = dist[0]
-    for i in range(1, len(dist)):
-        closer = dist[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dist[i]).otherwise(best_d)
-    return best
-
-
-def settle(z: DataFrame, labels: DataFrame, max_passes: int = 50) -> DataFrame:
-    """Lloyd passes until each row's cluster mean is its nearest centre."""
-    current = labels
+    return F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dist)]))["i"]
+
+
+def settle(z: DataFrame, centres: np.ndarray, max_passes: int = 50) -> DataFrame:
+    """``z`` with the cluster of each row, whose mean is the nearest of all cluster means.
+
+    Only centres change from pass to pass; rows are labelled where they lie.
+    """
     for _ in range(max_passes):
-        means = current.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).orderBy("cluster").collect()
+        labelled = z.select("master_id", *FEATURES, nearest_centre(centres).alias("cluster"))
+        means = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).orderBy("cluster").collect()
         centres = np.array([[r[c] for c in FEATURES] for r in means])
-        ids = [r["cluster"] for r in means]
-        moved = current.withColumn("_new", F.element_at(F.array(*[F.lit(i) for i in ids]), nearest_centre(centres) + 1))
-        changed = moved.filter(F.col("_new") != F.col("cluster")).limit(1).count()
-        current = reliable_checkpoint(moved.select("master_id", *FEATURES, F.col("_new").alias("cluster")))
-        if not changed:
-            break
-    return current
+        nearest = F.element_at(F.array(*[F.lit(r["cluster"]) for r in means]), nearest_centre(centres) + 1)
+        if labelled.where(nearest != F.col("cluster")).isEmpty():
+            return labelled
+    raise RuntimeError(f"clusters did not settle in {max_passes} passes")
 
 
-def cluster_shoppers(z: DataFrame, k: int, max_iter: int = 300, start=None) -> DataFrame:
+def cluster_shoppers(z: DataFrame, k: int, start=None) -> DataFrame:
     init = {k: start} if start is not None else None
-    fit = kmeans.fit_many(z, "master_id", FEATURES, [k], max_iter, init=init)[k]
-    labelled = z.select("master_id", *FEATURES, nearest_centre(fit.centres).alias("cluster"))
-    settled = settle(z, labelled)
+    settled = settle(z, kmeans.fit_many(z, "master_id", FEATURES, [k], init=init)[k].centres)
     # Number the clusters that are used 1..k' by their smallest member id, a stable order.
     order = settled.groupBy("cluster").agg(F.min("master_id").alias("_first"))
     # One row per cluster (at most k), so an unpartitioned window is cheap here.
@@ -215,7 +205,7 @@ def ward_leaves(spark: SparkSession, tables_dir: str, leaves: int) -> tuple[Data
     """
     raw = behaviour(load_shoppers(spark, tables_dir)).select("master_id", *FEATURES).cache()
     scaled = apply_min_max(raw, fit_range(raw, FEATURES)).cache()
-    micro = kmeans.fit_many(scaled, "master_id", FEATURES, [leaves], max_iter=20)[leaves]
+    micro = kmeans.fit_many(scaled, "master_id", FEATURES, [leaves], tol=1e-3)[leaves]
     assigned = scaled.withColumn("leaf", kmeans.nearest_centre_udf(micro.centres)(*FEATURES))
     rows = assigned.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in FEATURES]).orderBy("leaf").collect()
     dense = spark.createDataFrame([(r.leaf, i) for i, r in enumerate(rows)], "leaf int, node int")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clientele.operators import kmeans
 from clientele.plans import clustering, scouting
 from clientele.plans.oracles import oracle_sql
 from clientele.sources import scouting as scout_source
@@ -44,6 +45,20 @@ def test_clusters_are_settled(spark, tables):
     assert (own <= d.min(axis=1) * (1 + 1e-9) + 1e-12).all()
 
 
+def test_starting_points_reach_a_far_small_group(spark):
+    # 3 of 30,003 rows stand apart; starting points must come from all rows to meet them.
+    rows = spark.range(30_003).select("id", F.when(F.col("id") < 3, 1000.0).otherwise(F.col("id") % 7).cast("double").alias("x"))
+    fit = kmeans.fit_many(rows, "id", ["x"], [2])[2]
+    assert sorted(fit.counts) == [3, 30_000]
+    with pytest.raises(RuntimeError):
+        kmeans.fit_many(rows, "id", ["x"], [3], max_iter=1, init={3: np.array([[0.0], [1.0], [2.0]])})
+
+
+def test_more_clusters_than_distinct_rows(spark):
+    rows = spark.range(40).select("id", (F.col("id") % 2).cast("double").alias("x"))
+    assert kmeans.fit_many(rows, "id", ["x"], [5])[5].inertia == 0
+
+
 def test_pca_matches_numpy(spark, tables):
     got = clustering.pca_projection(spark, tables).toPandas().set_index("master_id")
     _, z = clustering.standardized_features(spark, tables)
