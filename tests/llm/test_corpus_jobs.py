@@ -116,6 +116,22 @@ def test_personal_data_spans_and_redaction(spark):
     assert all("password=[SECRET] Donau" in hidden[i] for i in range(8, 48))
 
 
+def test_a_rare_secret_is_found_among_many_long_words(spark, monkeypatch):
+    monkeypatch.setattr(personal_data.train_selector, "__defaults__", (200,))
+    secret = "password=" + hashlib.md5(b"made up").hexdigest()[:18]
+    words = [" ".join(w * 4 for w in prose(400 + i, 60)) for i in range(40)]
+    hidden = {r.doc_id: r.text for r in personal_data.redact(table(spark, [*words, secret, *["Donaudampfschifffahrt 12"] * 300])).collect()}
+    assert hidden[40] == "password=[SECRET]" and hidden[0] == words[0] and hidden[50] == "Donaudampfschifffahrt 12"
+
+
+def test_numbers_in_further_formats_are_found(spark):
+    # Numbers made up for the test; the account number is the usual example.
+    texts = ["phone 030 555 01 23 now", "to DE89 3704 0044 0532 0130 00, please", "it is 078-05-1120.", "passport no. C1234567 ok", "in 2019 2020 and 1 000 000 people",
+             "to DE89 3704 0044 0532 0130 01, please", "tokens 500 000 used"]
+    hidden = {r.doc_id: r.text for r in personal_data.redact(table(spark, texts)).collect()}
+    assert [hidden[i] for i in range(7)] == ["phone [SECRET] now", "to [SECRET], please", "it is [SECRET].", "passport no. [SECRET] ok", *texts[4:]]
+
+
 def test_leaks_survive_edits_and_clean_texts_stay(spark):
     items = [prose(100 + i, 30) for i in range(20)]
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(90, None), (91, "")], "item_id long, text string")
