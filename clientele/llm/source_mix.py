@@ -1,11 +1,12 @@
-"""Mixing sources to target weights, in blocks of equal token counts.
+"""Mixing sources to target weights, to the word.
 
 Each source gets a share of the mix by weight, but never more than a fixed
 multiple of what it holds; what it cannot use goes to the others.  The mix is
-counted in equal blocks of words.  Blocks go to sources, and then to the
-shards of a source, by the Sainte-Laguë rule: the next block to whoever has
-the highest quotient of target and odd divisor.  Within a shard the documents
-stand in a seeded order, and the first blocks of that order are taken.
+counted in blocks of one word, so that the smallest source gets its share beside
+the largest.  Blocks go to sources, and then to the shards of a source, by the
+Sainte-Laguë rule: the next block to whoever has the highest quotient of target
+and odd divisor.  Within a shard the documents stand in a seeded order, and the
+first blocks of that order are taken.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ WEIGHTS = (5, 2, 1)
 MIX_PERCENT = 150
 MAX_PASSES = 2
 DOCS_PER_SHARD = 2_000
-MAX_BLOCK = 1_000
-BLOCKS = 100_000
 
 
 def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -77,17 +76,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """source, shard and quota: the words to take from each shard."""
-    block = F.least(F.lit(MAX_BLOCK), F.greatest(F.lit(1), F.floor(F.sum("source_size").over(Window.partitionBy()) / BLOCKS)))
-    counted = targets.withColumn("_block", block) \
-        .withColumn("_mix", F.round(F.sum("target").over(Window.partitionBy()) / F.col("_block")).cast("long"))
+    counted = targets.withColumn("_mix", F.round(F.sum("target").over(Window.partitionBy())).cast("long"))
     by_source = apportion(counted, "target", "_mix", [], ["source"]).withColumnRenamed("blocks", "_source_blocks") \
         .withColumnRenamed("source", "_source")
     shards = sizes.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     held = shards.join(by_source, shards["source"].eqNullSafe(by_source["_source"])) \
-        .select("source", "shard", "shard_size", "_source_blocks", "_block")
+        .select("source", "shard", "shard_size", "_source_blocks")
     return apportion(held, "shard_size", "_source_blocks", ["source"], ["shard"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size",
-        F.least(F.col("blocks") * F.col("_block"), F.col("shard_size") * MAX_PASSES).alias("quota"))
+        F.least(F.col("blocks"), F.col("shard_size") * MAX_PASSES).alias("quota"))
 
 
 def _before(sizes: DataFrame, seed: int) -> Column:

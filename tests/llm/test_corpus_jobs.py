@@ -165,6 +165,13 @@ def test_mix_meets_targets_and_reruns_agree(spark):
         assert abs(sum(r.taken for r in mixed if r.source_size == size) - target) <= 2
 
 
+def test_small_sources_stay_in_a_large_mix(spark):
+    large = spark.range(300).selectExpr("id doc_id", "'large' source", "repeat('x ', 10000) text")
+    small = spark.range(300, 320).selectExpr("id doc_id", "concat('host', id) source", "'one two three four five' text")
+    mixed = source_mix.mix_sources(large.union(small)).where("size = 5").collect()
+    assert len(mixed) == 20 and all(r.taken == r.target == 10 for r in mixed)
+
+
 def test_highest_quotients_win(spark):
     parties = spark.createDataFrame([("x", 53.0, 7), ("y", 24.0, 7), ("z", 23.0, 7)], "name string, votes double, seats long")
     assert {r["name"]: r.blocks for r in source_mix.apportion(parties, "votes", "seats", [], ["name"]).collect()} == {"x": 3, "y": 2, "z": 2}
