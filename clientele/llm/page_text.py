@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -26,62 +27,98 @@ from clientele.sources.tables import load_table
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+_MAIN = re.compile(r"<(?:article|main)\b", re.I)
+_NUMBER = re.compile(r"[-_]?[0-9]+(?!\S)")
 
 # Elements that run on within a line, and elements that never hold text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
-# Elements, and words in class, id or role, that mark what is not the article.
+# Elements, and whole names in class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav header footer aside form button select menu dialog iframe head".split())
-ASIDE_WORDS = frozenset("nav navigation navbar menu breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice "
+ASIDE_NAMES = frozenset("nav navigation navbar menu breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice "
                         "banner ad ads advert adverts advertisement sponsored sponsor promo comment comments disqus respond share sharing "
-                        "social related newsletter subscribe signup popup modal search login complementary contentinfo".split())
+                        "social related newsletter subscribe signup popup modal search login complementary contentinfo "
+                        "site-header page-header site-footer page-footer main-nav site-nav nav-menu main-menu navigation-menu "
+                        "left-sidebar right-sidebar sidebar-left sidebar-right cookie-banner cookie-notice cookie-consent comment-list "
+                        "comments-area comments-section share-buttons social-links related-posts related-articles search-form login-form".split())
 MAIN = frozenset(["article", "main"])
 
 
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    hidden: bool
+    aside: bool
+
+
 def text_slots(html: str) -> Iterator[tuple[str, str]]:
-    """(names of the elements around it, text) for each block of text in page order."""
-    stack: list[tuple[str, str]] = []
+    """(names of the elements around it, text) for each block of text in page order.
+
+    ``!`` stands before the name of an element that is set apart.  What holds
+    the main element, or the only article of a page without one, is set apart
+    only when it is hidden.
+    """
+    stack: list[_Element] = []
+    blocks: list[tuple[list[_Element], str]] = []
     held: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            yield "/".join(name for _, name in stack), text
+            blocks.append((stack.copy(), text))
 
     for token in _TOKEN.finditer(html):
         held.append(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
-        if not tag or tag in INLINE and not _aside(tag, token[4]):
-            if token[2] and any(t == tag for t, _ in stack):  # an inline element that was set apart
-                yield from block()
-                while stack.pop()[0] != tag:
+        if not tag or tag in INLINE and not _aside(tag, token[4]) and not _hidden(token[4]):
+            if token[2] and any(e.tag == tag for e in stack):  # an inline element that was set apart
+                block()
+                while stack.pop().tag != tag:
                     pass
             continue
-        yield from block()
+        block()
         if token[2]:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(e.tag == tag for e in stack):
+                while stack.pop().tag != tag:
                     pass
         elif tag not in EMPTY and not token[4].endswith("/"):
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1].tag == tag:
                 stack.pop()
-            elif stack and stack[-1][0] == "p":
+            elif stack and stack[-1].tag == "p":
                 stack.pop()
-            stack.append((tag, f"!{tag}" if _aside(tag, token[4]) else tag))
+            stack.append(_Element(tag, _hidden(token[4]), _aside(tag, token[4])))
+            if tag == "main" or tag == "article" and any(e.aside for e in stack) and len(_MAIN.findall(html)) == 1:
+                for element in stack:
+                    element.aside = False
     held.append(html[at:])
-    yield from block()
+    block()
+    for around, text in blocks:
+        yield "/".join(f"!{e.tag}" if e.hidden or e.aside else e.tag for e in around), text
+
+
+def _attributes(written: str) -> Iterator[tuple[str, str]]:
+    for name, a, b, c in _ATTRIBUTE.findall(written):
+        yield name.lower(), (a or b or c).lower()
+
+
+def _hidden(attributes: str) -> bool:
+    """Whether readers do not see the element; ``overflow:hidden`` or ``aria-hidden="false"`` hide nothing."""
+    return bool(attributes) and any(name == "hidden" or name == "aria-hidden" and value.strip() == "true" or name == "style" and _UNSEEN.search(unescape(value))
+                                    for name, value in _attributes(attributes))
 
 
 def _aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE or "idden" in attributes or "none" in attributes and _HIDDEN.search(attributes):
-        return tag in ASIDE or bool(_HIDDEN.search(attributes))
-    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", (a or b or c).lower())) for a, b, c in _NAMED.findall(attributes))
+    """Whether the element, by its kind or a whole name given to it, is not the article; names of the whole page say nothing."""
+    if tag in ASIDE or tag in ("html", "body") or not attributes:
+        return tag in ASIDE
+    return any(name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(_NUMBER.sub("", value).replace("_", "-").split())
+               for name, value in _attributes(attributes))
 
 
 def fold(slots: list[str]) -> list[str]:

@@ -200,6 +200,17 @@ def test_page_text_leaves_the_frame_out(spark):
         ["A & B one two three four five", "A & B x", "A & B cut", "plain <text>", "", ""]
 
 
+def test_articles_in_clipped_or_named_elements_are_kept():
+    read = lambda html: [text for slot, text in page_text.text_slots(html) if "!" not in slot]
+    for around in ('style="overflow:hidden"', 'aria-hidden="false"', 'class="no-sidebar"', 'class="layout with-footer"', "data-hidden=no"):
+        assert read(f"<div {around}><p>all of it</p></div>") == ["all of it"]
+    for around in ("hidden", 'aria-hidden="true"', "style='color:red; display: none'", 'style="visibility:hidden"', 'class="wide sidebar"', "id=site_footer", "id=comment-12"):
+        assert read(f"<p>seen</p><div {around}><p>not this</p></div>") == ["seen"]
+    assert read("<body class=search><form><div class=modal><main>main text</main></div></form><div class=comments><article>hi</article></div>") == ["main text"]
+    assert read("<div class=social><article>the only one</article></div>") == ["the only one"]
+    assert read("<div hidden><main>unseen</main></div>") == []
+
+
 def test_wrapper_accepts_all_streams():
     assert page_text.align(["a", "b+", "c"], ["a", "x", "b", "c"]) == ["a", "x?", "b+", "c"]
 
