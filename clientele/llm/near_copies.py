@@ -2,8 +2,8 @@
 
 A sketch keeps, for each of 120 registers, the smallest value that any shingle
 draws there, on an exponential scale.  Registers agree about as often as the
-sets overlap.  Documents that agree in a band of five registers are candidates;
-the whole sketches of a candidate pair then give the likeliest overlap, and the
+sets overlap.  Documents that agree in a band of a few registers are candidates,
+the fewer the lower the similarity that is asked for; the whole sketches of a candidate pair then give the likeliest overlap, and the
 full shingle sets decide.
 
 Documents with equal sets are one node.  Nodes that share bands form a
@@ -27,17 +27,29 @@ from clientele.llm.store import keep
 from clientele.sources.tables import load_table
 
 REGISTERS = 120
-BAND = 5
-BANDS = REGISTERS // BAND
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1_000_000
 BASE = 1.001
 RATE = 20.0
 SIMILARITY_PERCENT = 85
-# Smaller sets can only reach the similarity when they are equal.
-LEAST_SET = -(-SIMILARITY_PERCENT // (100 - SIMILARITY_PERCENT))
-# Five standard errors of the estimate below the threshold.
-LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 5 * (0.85 * 0.15 / REGISTERS) ** 0.5
+CORPUS_SIMILARITY_PERCENT = 80
+MISSED = 1e-6
+
+
+def least_set(percent: int) -> int:
+    """Size below which sets only reach the similarity when they are equal."""
+    return -(-percent // (100 - percent))
+
+
+def least_estimate(percent: int) -> float:
+    """Five standard errors of the estimate below the similarity."""
+    return percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+
+def band_length(percent: int) -> int:
+    """Registers per band: as many as leave a pair of just that similarity without a common band once in a million times."""
+    missed = lambda n: (1 - (percent / 100) ** n) ** (REGISTERS // n)
+    return max((n for n in range(1, REGISTERS + 1) if REGISTERS % n == 0 and missed(n) <= MISSED), default=1)
 
 
 def set_sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -95,12 +107,12 @@ def _names(sets: list[np.ndarray]) -> list[bytes | None]:
     return [None if len(s) == 0 else np.array([s.sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes() for s in sets]
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, the name of its shingle set and, for sets that can have near copies, its registers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             sets = _sets(batch)
-            large = [i for i, s in enumerate(sets) if len(s) >= LEAST_SET]
+            large = [i for i, s in enumerate(sets) if len(s) >= least_set(percent)]
             registers: list[bytes | None] = [None] * len(sets)
             if large:
                 for i, row in zip(large, set_sketches([sets[i] for i in large])):
@@ -130,7 +142,7 @@ def _shingle_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         .dropDuplicates(["node"])
 
 
-def _similar(nodes: pa.Table) -> list[tuple[bytes, bytes]]:
+def _similar(nodes: pa.Table, percent: int) -> list[tuple[bytes, bytes]]:
     """Links that connect what is connected among ``nodes``: fewer than there are nodes.
 
     Sketches rule out pairs that are surely too far apart, full sets decide on
@@ -145,35 +157,36 @@ def _similar(nodes: pa.Table) -> list[tuple[bytes, bytes]]:
     for a in range(len(names) - 1):
         rest = np.arange(a + 1, len(names))
         rest = rest[(group[rest] != group[a]) & (alone | (block[rest] != block[a]))]
-        rest = rest[100 * np.minimum(sizes[rest], sizes[a]) >= SIMILARITY_PERCENT * np.maximum(sizes[rest], sizes[a])]
+        rest = rest[100 * np.minimum(sizes[rest], sizes[a]) >= percent * np.maximum(sizes[rest], sizes[a])]
         if len(rest) == 0:
             continue
-        near = estimate_overlap(registers[a][None], registers[rest], np.float64(sizes[a]), sizes[rest].astype(float)) >= LEAST_ESTIMATE
+        near = estimate_overlap(registers[a][None], registers[rest], np.float64(sizes[a]), sizes[rest].astype(float)) >= least_estimate(percent)
         for b in rest[near]:
             if group[a] != group[b]:
                 found = np.searchsorted(sets[a], sets[b])
                 common = int((sets[a][np.minimum(found, len(sets[a]) - 1)] == sets[b]).sum())
-                if 100 * common >= SIMILARITY_PERCENT * (sizes[a] + sizes[b] - common):
+                if 100 * common >= percent * (sizes[a] + sizes[b] - common):
                     links.append((names[a], names[b]))
                     group[group == group[b]] = group[a]
     return links
 
 
-def _banded(nodes: DataFrame) -> DataFrame:
+def _banded(nodes: DataFrame, percent: int) -> DataFrame:
     """node and band: one row per band, the band's name being a hash of its registers."""
-    band = lambda b: F.xxhash64(b, F.substr("registers", b * 2 * BAND + 1, F.lit(2 * BAND)))
-    return nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
+    length = band_length(percent)
+    band = lambda b: F.xxhash64(b, F.substr("registers", b * 2 * length + 1, F.lit(2 * length)))
+    return nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // length - 1)), band)).alias("band"))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
     """node and neighbourhood: nodes that share a band, directly or through others, are in one."""
-    bands = keep(_banded(nodes), "bands")
+    bands = keep(_banded(nodes, percent), "bands")
     first = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     return connected(bands.join(first, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))) \
         .withColumnRenamed("component", "neighbourhood")
 
 
-def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all similar nodes.
 
     A neighbourhood is cut into blocks of bounded size, and every two blocks
@@ -181,10 +194,10 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "meeting"):
-            links = _similar(group)
+            links = _similar(group, percent)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-    near = keep(_neighbourhoods(nodes), "neighbourhoods")
+    near = keep(_neighbourhoods(nodes, percent), "neighbourhoods")
     members = nodes.join(near, "node")
     blocks = members.groupBy("neighbourhood").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
@@ -197,20 +210,20 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a binary, b binary")
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and ``kept``.
 
     Documents are linked when their sets of lower-cased five-word shingles
-    overlap by at least 85 %; a text of fewer words is one shingle.  The
+    overlap by at least ``percent`` (1 to 99); a text of fewer words is one shingle.  The
     component is the smallest doc_id that links lead to, and that document is
     kept.  Null and empty texts, and texts of white space, link with nothing.
     Equal texts share a component however short they are; rows that repeat a
     doc_id are judged by their own text.  Only doc_id and text are read.
     """
-    sketches = keep(sketch_documents(docs), "sketches")
+    sketches = keep(sketch_documents(docs, percent), "sketches")
     nodes = keep(sketches.where("registers is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles")), "nodes")
-    components = connected(_links(docs, nodes))
+    components = connected(_links(docs, nodes, percent))
     ids = sketches.groupBy("node").agg(F.min("doc_id").alias("least"))
     least = ids.join(components, "node").groupBy("component").agg(F.min("least").alias("component_id"))
     named = components.join(least, "component").select("node", "component_id")
@@ -225,7 +238,7 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copy_groups(load_table(spark, tables_dir, "documents"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = CORPUS_SIMILARITY_PERCENT) -> DataFrame:
     """``docs``, all columns, with one document of each near-copy group; rows that repeat a kept doc_id stay with it."""
-    copies = near_copy_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
+    copies = near_copy_groups(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")

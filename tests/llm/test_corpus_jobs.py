@@ -67,6 +67,17 @@ def test_near_copies_match_brute_force(spark, texts):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_a_corpus_drops_copies_that_overlap_by_four_fifths(spark):
+    texts = []
+    for i in range(20):
+        words = prose(600 + i, 204)
+        texts += [" ".join(words), " ".join([*words[:50], "CHANGED", *words[51:100], "CHANGED", *words[101:150], "CHANGED", *words[151:180], "CHANGED", *words[181:]])]
+    docs = table(spark, texts)  # 180 of 220 shingles are common: 82 %
+    assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs).collect()) == list(range(0, 40, 2))
+    assert near_copies.near_copy_groups(docs).where("kept").count() == 40
+    assert (near_copies.band_length(85), near_copies.band_length(80)) == (5, 4)
+
+
 def test_overlap_estimate_is_close():
     draw = np.random.default_rng(1)
     for common in (200, 600, 950):
