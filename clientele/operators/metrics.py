@@ -49,6 +49,23 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
                       F.when((pos > 0) & (neg > 0), auc).alias("auc"))
 
 
+def grouped_binary_metrics(df: DataFrame, by: Sequence[str], label: str, pred: str, score: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and exact ROC AUC per group, for all groups in the same passes.
+
+    The area is null in groups with one class.
+    """
+    y, p = F.col(label), F.col(pred)
+    tp = F.count_if((y == 1) & (p == 1))
+    plain = df.groupBy(*by).agg(F.avg((y == p).cast("int")).alias("accuracy"), _safe(tp, F.count_if(p == 1)).alias("precision"),
+                                _safe(tp, F.count_if(y == 1)).alias("recall"),
+                                _safe(2 * tp, F.count_if(p == 1) + F.count_if(y == 1)).alias("f1"))
+    counts = df.groupBy(*by, F.col(score).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"), F.count_if(y == 1).alias("_pos"))
+    pos, n = F.sum("_pos"), F.sum("_c")
+    area = midranks(counts, by, "_v", "_c").groupBy(*by).agg(
+        F.try_divide(F.sum(F.col("_pos") * F.col("midrank")) - pos * (pos + 1) / 2.0, pos * (n - pos)).alias("roc_auc"))
+    return plain.join(area, list(by))
+
+
 def class_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, then macro, weighted and accuracy rows."""
     spark = df.sparkSession

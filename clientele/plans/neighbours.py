@@ -98,7 +98,9 @@ def neighbours(points: DataFrame, queries: DataFrame, key_cols, tie_cols, k: int
              .select(*[f"q_{c}" for c in key_cols], F.col("distance").alias("bound")))
     radius_lit = F.array(*[F.lit(float(r)) for r in radius])
     id_lit = F.array(*[F.lit(float(b)) for b in ids])
-    bounded = q.join(bound, [f"q_{c}" for c in key_cols])
+    # Without k other points there is no bound, and every block is read.
+    same_query = [q[f"q_{c}"].eqNullSafe(bound[f"q_{c}"]) for c in key_cols]
+    bounded = q.join(bound, same_query, "left").select(q["*"], F.coalesce("bound", F.lit(float("inf"))).alias("bound"))
     reach = F.filter(F.arrays_zip(F.col("cd").alias("d"), radius_lit.alias("r"), id_lit.alias("b")),
                      lambda e: e["d"] - e["r"] <= F.col("bound") * (1 + 1e-9) + 1e-12)
     bounded = bounded.withColumn("reach", F.transform(reach, lambda e: e["b"])).drop("bound")

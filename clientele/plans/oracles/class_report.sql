@@ -1,7 +1,8 @@
-WITH m AS (SELECT task_response_id, avg(attribute_value) AS m FROM scout_scores GROUP BY task_response_id),
+WITH m AS (SELECT task_response_id, match_id, evaluator_id, player_id, avg(attribute_value) AS m FROM scout_scores
+  GROUP BY task_response_id, match_id, evaluator_id, player_id),
 j AS (SELECT l.potential_label AS t,
   CASE WHEN m > 67 THEN 'highlighted' WHEN m < 45 THEN 'below_average' ELSE 'average' END AS p
-  FROM scout_labels l JOIN m USING (task_response_id) WHERE m IS NOT NULL),
+  FROM scout_labels l JOIN m USING (task_response_id, match_id, evaluator_id, player_id) WHERE m IS NOT NULL),
 cls AS (SELECT t AS c FROM j UNION SELECT p FROM j),
 per AS (SELECT c AS class,
   (SELECT count(*) FROM j WHERE t = c AND p = c) AS tp,
