@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 
-def fourier_features(rows: DataFrame, dimensions: int, gamma: float, count: int = 400, seed: int = 46) -> DataFrame:
+def fourier_features(rows: DataFrame, dimensions: int, gamma: float, count: int = 200, seed: int = 46) -> DataFrame:
     """Replace ``features`` by cosines whose inner products come close to exp(-gamma * squared distance)."""
     draw = np.random.default_rng(seed)
     turns, starts = draw.normal(scale=(2 * gamma) ** 0.5, size=(dimensions, count)), draw.uniform(0, 2 * np.pi, count)

@@ -22,6 +22,8 @@ from clientele.operators.scaling import apply_standardize, fit_moments
 from clientele.plans.scouting import PIVOT_KEYS
 
 SEED = 42
+BLOCK_ROWS = 1000
+MOST_BLOCKS = 4096
 
 
 def _distance(a: str, b: str):
@@ -30,9 +32,9 @@ def _distance(a: str, b: str):
 
 def _blocks(points: DataFrame, k: int):
     n = points.count()
-    n_blocks = int(max(1, min(256, n // max(8 * k, 1))))
+    n_blocks = int(max(1, min(MOST_BLOCKS, n // max(BLOCK_ROWS, 8 * k))))
     if n_blocks > 1:
-        model = KMeans(k=n_blocks, seed=SEED, maxIter=20, featuresCol="features").fit(points)
+        model = KMeans(k=n_blocks, seed=SEED, maxIter=5, featuresCol="features").fit(points)
         centres = np.array(model.clusterCenters())
         assigned = model.transform(points).withColumnRenamed("prediction", "block")
     else:
