@@ -5,7 +5,8 @@ targets' rated movies are joined to the other raters of those movies, and the
 overlap count and Pearson sums of each (target, user) pair come out of one
 aggregation.  Item similarities are computed once per distinct seed movie.
 Rare movies are dropped before any similarity work, and no user-by-movie
-pivot is ever built.
+pivot is ever built.  The lookup table of similar movies covers the whole
+catalogue and is summed in blocks of movies instead.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele.operators.ranking import top_k_per_group
+from clientele.operators.pairwise import correlation, pair_sums
+from clientele.operators.ranking import global_row_number, top_k_per_group
 from clientele.plans.movies import distinct_ratings, load_ratings, rating_matrix, titles
+from clientele.session import reliable_checkpoint
 from clientele.sources.tables import load_table, write_table
 
 OVERLAP_SHARE = 0.6
@@ -192,3 +195,52 @@ def backtest(ratings: DataFrame, target_users: DataFrame, movie_titles: DataFram
 def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2018-01-01 00:00:00") -> DataFrame:
     """Recommendations as they would have been made at ``cutoff``, checked against later ratings."""
     return backtest(load_ratings(spark, tables_dir), targets(spark, tables_dir), titles(spark, tables_dir), cutoff)
+
+
+def movie_neighbours(matrix: DataFrame, movie_titles: DataFrame, k: int = TOP_K, min_common: int = 20) -> DataFrame:
+    """For every movie of the matrix the ``k`` movies whose ratings correlate most with its own.
+
+    A kept movie has more than one in 20,000 of all ratings, so there are fewer than
+    20,000 of them however many ratings come in, and they are numbered in one task.
+    """
+    numbered = reliable_checkpoint(matrix.select("movieId").distinct().withColumn("item", F.row_number().over(Window.orderBy("movieId")) - 1))
+    rated = matrix.join(F.broadcast(numbered), "movieId").select(F.col("userId").alias("user"), "item", F.col("rating").alias("value"))
+    pairs = pair_sums(rated, numbered.count()).filter(F.col("n") >= min_common).withColumn("corr", correlation()).filter("corr is not null")
+    both = pairs.select(F.explode(F.array(F.struct(F.col("first").alias("item"), F.col("second").alias("other")),
+                                          F.struct(F.col("second").alias("item"), F.col("first").alias("other")))).alias("p"), "n", "corr")
+    named = both.select("p.*", "n", "corr").join(F.broadcast(numbered), "item") \
+        .join(F.broadcast(numbered.select(F.col("item").alias("other"), F.col("movieId").alias("similar_movieId"))), "other")
+    best = top_k_per_group(named, ["movieId"], [best_first("corr"), F.col("similar_movieId").asc()], k)
+    return best.join(movie_titles.withColumnRenamed("movieId", "similar_movieId"), "similar_movieId", "left") \
+        .select("movieId", "rank", "similar_movieId", "title", F.col("n").alias("common_users"), "corr")
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Lookup table of the five most similar movies of every sufficiently rated movie."""
+    result = movie_neighbours(rating_matrix(distinct_ratings(spark, tables_dir)), titles(spark, tables_dir))
+    if output:
+        write_table(result, output)
+    return result
+
+
+def popular_unseen(ratings: DataFrame, users: DataFrame, movie_titles: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most rated movies that each user has never rated.
+
+    Whoever rated m movies finds k others among the m + k most rated ones, so only
+    those are looked at.
+    """
+    counts = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"))
+    popular = global_row_number(counts, [F.col("ratings").desc(), F.col("movieId").asc()], "place")
+    seen = ratings.join(users, ratings.userId == users.target_user, "left_semi").select(F.col("userId").alias("target_user"), "movieId").distinct()
+    depth = users.join(seen.groupBy("target_user").agg(F.count(F.lit(1)).alias("rated")), "target_user", "left")
+    places = depth.select("target_user", F.explode(F.sequence(F.lit(1), F.coalesce("rated", F.lit(0)) + k)).alias("place"))
+    unseen = places.join(popular, "place").join(seen, ["target_user", "movieId"], "left_anti")
+    best = top_k_per_group(unseen, ["target_user"], [F.col("place").asc()], k)
+    return best.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "ratings")
+
+
+def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popular movies for requested users who get nothing from the hybrid recommender."""
+    served = hybrid_recommendations(spark, tables_dir).select("target_user").distinct()
+    unserved = targets(spark, tables_dir).join(served, "target_user", "left_anti")
+    return popular_unseen(distinct_ratings(spark, tables_dir), reliable_checkpoint(unserved), titles(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions import scores
+from clientele.operators.encoding import apply_levels, level_table
 from clientele.plans import recommend
 from clientele.plans.movies import distinct_ratings, load_ratings, titles
 from clientele.plans.reviews import SHORT_COLUMNS, TEXT_COLUMNS
@@ -206,3 +207,27 @@ def request_recommendation_stream(spark: SparkSession, tables_dir: str) -> DataF
     run = scratch_path(spark, "request_recommendation_stream")
     return run_request_recommendation_stream(spark, tables_dir, tables_dir, f"{run}/log", f"{run}/checkpoint",
                                              _schema(spark, tables_dir, "rec_requests"))
+
+
+LISTING_CATEGORIES = ("MSSubClass", "MSZoning", "Neighborhood", "MoSold", "YrSold", "SaleCondition")
+
+
+def run_listing_encoding_stream(spark: SparkSession, source_dir: str, sales: DataFrame, target: str, checkpoint: str,
+                                schema, max_files: int | None = None) -> DataFrame:
+    """Indicators of each new listing's categories, with levels learned from ``sales``.
+
+    The levels are saved beside the result when the job first runs; a restart reads
+    them back, so that all listings are coded alike even if more houses were sold.
+    """
+    levels = f"{target.rstrip('/')}-levels"
+    level_table(sales, LISTING_CATEGORIES).write.mode("ignore").parquet(levels)
+    learned = spark.read.parquet(levels).orderBy("place").collect()
+    log = AppendLog(target)
+    run_to_end(apply_levels(feed(spark, source_dir, "house_listings", schema, max_files), learned, ["Id"]), log, checkpoint, mode="append")
+    return log.read(spark)
+
+
+def listing_encoding_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_path(spark, "listing_encoding_stream")
+    sales = spark.read.parquet(table_path(tables_dir, "house_sales"))
+    return run_listing_encoding_stream(spark, tables_dir, sales, f"{run}/table", f"{run}/checkpoint", _schema(spark, tables_dir, "house_listings"))
