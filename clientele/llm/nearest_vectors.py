@@ -28,7 +28,7 @@ SAMPLE = 16_384         # vectors that the lists are learned from
 MOST_LISTS = 1024
 TRIALS = 256            # vectors whose true neighbours say how many lists to probe
 SHARE_FOUND = 0.97      # of those neighbours lie in probed lists
-CELL_ROWS = 262_144     # vectors searched by one task at a time
+CELL_ENTRIES = 1 << 23  # of vectors searched by one task at a time
 COLUMNS = 16            # in a block
 DOUBT = 2.1             # deviations beyond which a candidate is left
 _BATCH = 512
@@ -210,7 +210,7 @@ def _probes(candidates: DataFrame, index: Index, shared) -> int:
     return counts[int(np.searchsorted(share, SHARE_FOUND))].place + 1
 
 
-def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, cell_rows: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows of ``table`` with the largest inner product for each query.
 
     Both tables have vec_id and embedding.  Rows whose vector is null, zero or
@@ -220,7 +220,8 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, cell_rows
     vector as a candidate and its smallest as a query.  Fewer than ``k`` candidates
     are all returned; an empty table gives no rows.
 
-    Queries go to every cell of ``cell_rows`` vectors, each searched by one task.
+    Queries go to every cell of ``cell_rows`` vectors (by default as many as have
+    ``CELL_ENTRIES`` entries), each searched by one task.
     Of equal vectors only the k + 1 with the smallest ids can be among the nearest,
     so only they are searched, and equal queries are searched once.
     """
@@ -242,6 +243,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20, cell_rows
     index.probes = _probes(vectors, index, spark.sparkContext.broadcast(index))
     shared = spark.sparkContext.broadcast(index)
 
+    cell_rows = cell_rows or max(1, CELL_ENTRIES // width)
     cells = -(-total // min(cell_rows, max(4096, total // 16)))
     one_each = asked.groupBy("hash", "embedding").agg(F.min("vec_id").alias("asker"))
     element = table.schema["embedding"].dataType.simpleString()

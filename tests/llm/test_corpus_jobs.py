@@ -235,6 +235,31 @@ def test_fuzzy_passages_are_found(spark):
     assert all(r.end_word - r.first_word >= 90 and r.edits <= 3 for r in found)
 
 
+def test_every_exact_passage_of_fifty_words_is_found(spark):
+    texts, wanted = [], {}
+    for i in range(60):
+        shared = prose(3000 + i, 50 + i % 9)
+        for side in range(2):
+            before = prose(4000 + 2 * i + side, 5 + 7 * (i % 11) * side)
+            wanted[len(texts)] = (len(before), len(before) + len(shared))
+            texts.append(" ".join([*before, *shared, *prose(5000 + 2 * i + side, 40)]))
+    texts += [" ".join(prose(6000 + i, 200)) for i in range(20)]
+    found = {r.doc_id: r for r in passages.shared_passages(table(spark, texts)).collect()}
+    assert set(found) == set(wanted)
+    assert sum(abs(found[d].first_word - a) <= 2 and abs(found[d].end_word - b) <= 2 for d, (a, b) in wanted.items()) >= 0.9 * len(wanted)
+    assert passages.shared_passages(table(spark, texts).limit(0)).count() == 0
+
+
+def test_edited_passages_are_found_while_most_words_agree(spark):
+    pick, texts = random.Random(8), []
+    for i in range(40):
+        shared = prose(7000 + i, 100)
+        for side in range(2):
+            edited = [w if pick.random() > 0.04 else "edited" + str(pick.random()) for w in shared]
+            texts.append(" ".join([*prose(8000 + 2 * i + side, 60), *edited, *prose(9000 + 2 * i + side, 60)]))
+    assert len({r.doc_id for r in passages.shared_passages(table(spark, texts)).collect()}) >= 0.85 * len(texts)
+
+
 def test_chains_follow_both_texts():
     here, there = np.array([0, 10, 20, 30, 40]), np.array([5, 15, 500, 35, 45])
     assert passages.chain(here, there)[0].tolist() == [0, 1, 3, 4]
