@@ -2,12 +2,14 @@
 
 Spark SQL has no incomplete beta or inverse normal function, so these small
 helpers run inside Arrow-batched pandas UDFs over the few rows that remain
-after aggregation (one per experiment and metric), never over raw data.
+after aggregation (one per experiment and metric).  Only the Shapiro-Wilk
+coefficients are needed for every observation, and are computed for whole batches.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -90,6 +92,24 @@ def normal_quantile(p: float) -> float:
     return _NORMAL.inv_cdf(p)
 
 
+# Acklam's rational approximation of the normal quantile: centre (numerator, denominator), then tails.
+CENTRE = ((-39.69683028665376, 220.9460984245205, -275.9285104469687, 138.3577518672690, -30.66479806614716, 2.506628277459239),
+          (-54.47609879822406, 161.5858368580409, -155.6989798598866, 66.80131188771972, -13.28068155288572, 1.0))
+TAIL = ((-0.007784894002430293, -0.3223964580411365, -2.400758277161838, -2.549732539343734, 4.374664141464968, 2.938163982698783),
+        (0.007784695709041462, 0.3224671290700398, 2.445134137142996, 3.754408661907416, 1.0))
+_erfc = np.frompyfunc(math.erfc, 1, 1)
+
+
+def normal_quantiles(p: np.ndarray) -> np.ndarray:
+    """Normal quantiles of many probabilities, to double precision by one step of Halley's method."""
+    low = np.minimum(p, 1 - p)
+    q, r = low - 0.5, np.sqrt(-2 * np.log(low))
+    z = np.where(low < 0.02425, np.polyval(TAIL[0], r) / np.polyval(TAIL[1], r), q * np.polyval(CENTRE[0], q * q) / np.polyval(CENTRE[1], q * q))
+    gap = (0.5 * _erfc(-z / math.sqrt(2)).astype(float) - low) * math.sqrt(2 * math.pi) * np.exp(z * z / 2)
+    z -= gap / (1 + z * gap / 2)
+    return np.where(p > 0.5, -z, z)
+
+
 def _vectorized(fn, *cols):
     out = np.empty(len(cols[0]), dtype="float64")
     for i, vals in enumerate(zip(*cols)):
@@ -131,50 +151,45 @@ def _poly(coefs, x):
 
 
 def shapiro_scalars(n: int) -> tuple[float, float, float, float]:
-    """(sqrt(M), a_n, a_(n-1), sqrt(phi)) of Royston's coefficient approximation for size n."""
-    m = [normal_quantile((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
-    big_m = sum(v * v for v in m)
+    """(sqrt(M), a_n, a_(n-1), sqrt(phi)) of Royston's coefficient approximation for size n > 3."""
+    largest, second = normal_quantile((n - 0.375) / (n + 0.25)), normal_quantile((n - 1.375) / (n + 0.25))
+    big_m = sum(float((normal_quantiles((np.arange(i, min(i + 1_000_000, n)) + 0.625) / (n + 0.25)) ** 2).sum()) for i in range(0, n, 1_000_000))
     root_m = math.sqrt(big_m)
     u = 1.0 / math.sqrt(n)
-    a_n = m[-1] / root_m + _poly(SW_LAST, u)
+    a_n = largest / root_m + _poly(SW_LAST, u)
     if n > 5:
-        a_n1 = m[-2] / root_m + _poly(SW_SECOND_LAST, u)
-        phi = (big_m - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * a_n ** 2 - 2 * a_n1 ** 2)
+        a_n1 = second / root_m + _poly(SW_SECOND_LAST, u)
+        phi = (big_m - 2 * largest ** 2 - 2 * second ** 2) / (1 - 2 * a_n ** 2 - 2 * a_n1 ** 2)
     else:
         a_n1 = float("nan")
-        phi = (big_m - 2 * m[-1] ** 2) / (1 - 2 * a_n ** 2)
+        phi = (big_m - 2 * largest ** 2) / (1 - 2 * a_n ** 2)
     return root_m, a_n, a_n1, math.sqrt(phi)
 
 
-def shapiro_coefficient(i: int, n: int, scalars) -> float:
-    """Coefficient a_i (1-based) for the i-th smallest of n values."""
+@lru_cache(maxsize=10_000)
+def _scalars(n: int) -> tuple[float, float, float, float]:
+    return shapiro_scalars(n)
+
+
+def shapiro_coefficients(i: np.ndarray, n: int) -> np.ndarray:
+    """Coefficients of the i-th smallest (1-based) of n values; they mirror each other with opposite signs."""
+    if n < 3:
+        return np.full(len(i), np.nan)
     if n == 3:
-        return (-math.sqrt(0.5), 0.0, math.sqrt(0.5))[i - 1]
-    root_m, a_n, a_n1, root_phi = scalars
-    j = n + 1 - i  # mirror index: a_i = -a_(n+1-i)
-    if i == n:
-        return a_n
-    if i == 1:
-        return -a_n
-    if n > 5 and i == n - 1:
-        return a_n1
-    if n > 5 and i == 2:
-        return -a_n1
-    del j
-    return normal_quantile((i - 0.375) / (n + 0.25)) / root_phi
+        return np.array([-math.sqrt(0.5), 0.0, math.sqrt(0.5)])[i - 1]
+    _, a_n, a_n1, root_phi = _scalars(n)
+    out = normal_quantiles((i - 0.375) / (n + 0.25)) / root_phi
+    for place, value in ((n, a_n), (n - 1, a_n1)) if n > 5 else ((n, a_n),):
+        out[i == place], out[i == n + 1 - place] = value, -value
+    return out
 
 
 @F.pandas_udf(DoubleType())
 def shapiro_weights(i: pd.Series, n: pd.Series) -> pd.Series:
-    cache: dict[int, tuple] = {}
-    out = np.empty(len(i), dtype="float64")
-    for k, (ii, nn) in enumerate(zip(i.astype("int64"), n.astype("int64"))):
-        if nn < 3:
-            out[k] = np.nan
-            continue
-        if nn != 3 and nn not in cache:
-            cache[nn] = shapiro_scalars(int(nn))
-        out[k] = shapiro_coefficient(int(ii), int(nn), cache.get(nn))
+    places, sizes, out = i.to_numpy(np.int64), n.to_numpy(np.int64), np.empty(len(i))
+    for size in np.unique(sizes):
+        rows = sizes == size
+        out[rows] = shapiro_coefficients(places[rows], int(size))
     return pd.Series(out)
 
 

@@ -115,10 +115,14 @@ def test_levene_matches_numpy(spark, tables):
         assert math.isclose(got[k].W, w, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_many_normal_quantiles_match_single_ones():
+    p = np.r_[np.linspace(1e-9, 1 - 1e-9, 999), 1e-14]
+    assert np.allclose(special.normal_quantiles(p), [special.normal_quantile(v) for v in p], rtol=1e-12, atol=1e-12)
+
+
 def test_shapiro_coefficients_sum_to_one():
     for n in (4, 5, 6, 11, 12, 40, 500):
-        sc = special.shapiro_scalars(n)
-        a = [special.shapiro_coefficient(i, n, sc) for i in range(1, n + 1)]
+        a = special.shapiro_coefficients(np.arange(1, n + 1), n)
         assert math.isclose(sum(v * v for v in a), 1.0, rel_tol=1e-9)
         assert all(math.isclose(a[i], -a[n - 1 - i]) for i in range(n))
 
@@ -129,8 +133,7 @@ def test_shapiro_calibration_on_normal_samples():
         rejects = 0
         for _ in range(400):
             x = np.sort(rng.normal(size=n))
-            sc = special.shapiro_scalars(n)
-            a = np.array([special.shapiro_coefficient(i, n, sc) for i in range(1, n + 1)])
+            a = special.shapiro_coefficients(np.arange(1, n + 1), n)
             w = (a @ x) ** 2 / ((x - x.mean()) ** 2).sum()
             rejects += special.shapiro_p(w, n) < 0.05
         assert 0.015 <= rejects / 400 <= 0.09
@@ -145,8 +148,7 @@ def test_shapiro_job_matches_direct_formula(spark, tables):
         if n < 3:
             assert got[k].W is None
             continue
-        sc = special.shapiro_scalars(n) if n != 3 else None
-        a = np.array([special.shapiro_coefficient(i, n, sc) for i in range(1, n + 1)])
+        a = special.shapiro_coefficients(np.arange(1, n + 1), n)
         ss = ((x - x.mean()) ** 2).sum()
         if ss == 0:
             continue

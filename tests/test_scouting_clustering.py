@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.operators import kmeans
+from clientele.operators.scaling import apply_min_max, fit_range
 from clientele.plans import clustering, scouting
 from clientele.plans.oracles import oracle_sql
 from clientele.sources import scouting as scout_source
@@ -88,6 +89,41 @@ def test_ward_merges_planted_groups():
     assert len(set(groups)) == 4
 
 
+def exact_ward(x, k):
+    """Cluster numbers of all points after joining the cheapest pair until k clusters are left."""
+    centre, size, member = x.copy(), np.ones(len(x)), np.arange(len(x))
+    cost = clustering.merge_cost(centre, size)
+    near = cost.argmin(axis=1)
+    least = cost[np.arange(len(x)), near]
+    for _ in range(len(x) - k):
+        i = int(least.argmin())
+        j = int(near[i])
+        centre[i] = (size[i] * centre[i] + size[j] * centre[j]) / (size[i] + size[j])
+        size[i] += size[j]
+        member[member == j] = i
+        cost[j], cost[:, j], least[j] = np.inf, np.inf, np.inf
+        left = np.isfinite(cost[i])
+        cost[i, left] = size[i] * size[left] / (size[i] + size[left]) * ((centre[left] - centre[i]) ** 2).sum(axis=1)
+        cost[:, i] = cost[i]
+        for r in np.flatnonzero(left & ((near == i) | (near == j) | (cost[i] < least)) | (np.arange(len(x)) == i)):
+            near[r] = cost[r].argmin()
+            least[r] = cost[r, near[r]]
+    return member
+
+
+@pytest.mark.parametrize("k", [10, 4])
+def test_ward_is_close_to_exact_ward(spark, tables, k):
+    leaves, means, sizes = clustering.ward_leaves(spark, tables, 500)
+    raw = clustering.behaviour(clustering.load_shoppers(spark, tables)).select("master_id", *clustering.FEATURES)
+    rows = apply_min_max(raw, fit_range(raw, clustering.FEATURES)).join(leaves, "master_id").toPandas()
+    x = rows[list(clustering.FEATURES)].to_numpy(float)
+
+    def squares(group):
+        return sum(((x[group == g] - x[group == g].mean(axis=0)) ** 2).sum() for g in np.unique(group))
+    ratio = squares(clustering.ward_merges(means, sizes, k)[rows.node]) / squares(exact_ward(x, k))
+    assert ratio <= 1.1, ratio
+
+
 def test_ward_clusters_label_everyone(spark, tables):
     out = clustering.ward_clusters(spark, tables)
     n = clustering.behaviour(clustering.load_shoppers(spark, tables)).count()
