@@ -27,6 +27,8 @@ WALKS = 6
 SAMPLED = 5
 LONGEST_WALK = 16
 MAX_EDIT_PERCENT = 20
+# Shorter items are common turns of phrase.
+LEAST_ITEM_WORDS = 5
 ITEMS_PER_BLOCK = 20_000
 _BITS = 16
 
@@ -149,7 +151,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id, item_id, the first word and the number of words of the closest
     passage, and its word edits: at most a fifth of the item's words.  Case is
     ignored.  Documents and items without words match nothing; equal items and
-    rows with equal doc_id are each reported.  Other columns are not read.
+    rows with equal doc_id are each reported, and an item of one word is found
+    wherever that word stands.  Other columns are not read.
     """
     count = benchmark.count()
     blocks = max(1, -(-count // ITEMS_PER_BLOCK))
@@ -172,7 +175,14 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_leaks(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """``docs``, all columns, without the documents that hold a benchmark item.
+
+    Documents are judged by their texts, so rows without doc_id or with a repeated
+    one are treated like others, and rows with a null or empty text stay.  Items of
+    fewer than ``least_words`` words, which ordinary texts hold by chance, drop none.
+    """
+    long_enough = benchmark.where(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))) >= least_words)
+    text = F.xxhash64("text")
+    leaked = find_leaks(docs.select(text.alias("doc_id"), "text"), long_enough).select(F.col("doc_id").alias("leaked_text")).distinct()
+    return docs.join(leaked, text == leaked["leaked_text"], "left_anti")

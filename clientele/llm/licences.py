@@ -1,7 +1,7 @@
 """Licence of every file in a tree, from its own notice or from the nearest licence file above it.
 
-Lines that speak of licensing are compared with short notices of known licences
-by the cosine of their weighted words.  A file without a notice of its own takes
+Lines that speak of licensing, alone and with the line below, are compared with the
+notices, titles and opening lines of known licences by the cosine of their weighted words.  A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
 """
 
@@ -13,26 +13,29 @@ from pyspark.sql import functions as F
 from clientele.llm.store import keep
 
 LEAST_COSINE = 0.6
-SPEAKS_OF_LICENCE = r"(?i)licen[sc]|copyright|spdx|public domain|redistribut|permission is hereby"
+SPEAKS_OF_LICENCE = r"(?i)licen[sc]|copyright|spdx|public domain|redistribut|permission (is hereby|to use)|unencumbered"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
-# Usual notices, by SPDX name.
+# Lines that name a licence, by SPDX name: header notices, titles and opening lines of licence texts.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
-    "BSD-2-Clause": "Licensed under the BSD 2-Clause License",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
-    "ISC": "Released under the ISC License",
-    "Unlicense": "Released into the public domain under the Unlicense",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "MIT": ("Released under the MIT License", "The MIT License (MIT)",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", "BSD 3-Clause License",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "BSD 2-Clause License"),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2", "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "GNU General Public License Version 3, 29 June 2007"),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License Version 3, 19 November 2007"),
+    "MPL-2.0": ("Subject to the terms of the Mozilla Public License, version 2.0", "Mozilla Public License Version 2.0"),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0", "CC0 1.0 Universal"),
+    "ISC": ("Released under the ISC License", "ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "Unlicense": ("Released into the public domain under the Unlicense", "This is free and unencumbered software released into the public domain"),
 }
 
 
@@ -47,17 +50,19 @@ def match_notices(lines: DataFrame) -> DataFrame:
     notice tell little.  Only words that a notice has are joined.
     """
     spark = lines.sparkSession
-    notices = spark.createDataFrame(list(NOTICES.items()), "licence string, notice string")
+    known = [(name, line) for name, lines_of in NOTICES.items() for line in (*lines_of, f"SPDX-License-Identifier: {name}")]
+    notices = spark.createDataFrame(known, "licence string, notice string")
     counted = lambda df, key, text: df.select(key, F.explode(_terms(F.col(text))).alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
-    of_notice = counted(notices, "licence", "notice")
-    rarity = of_notice.groupBy("term").agg((F.log(F.lit(1.0 + len(NOTICES)) / F.count("*")) + 0.1).alias("rarity"))
+    of_notice = counted(notices, "notice", "notice")
+    rarity = of_notice.groupBy("term").agg((F.log(F.lit(1.0 + len(known)) / F.count("*")) + 0.1).alias("rarity"))
     weighted = lambda df: df.join(rarity, "term", "left").withColumn("weight", F.col("tf") * F.coalesce("rarity", F.lit(1.0))).drop("tf", "rarity")
     norm = lambda df, key: df.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias(f"{key}_norm"))
     left, right = weighted(counted(lines, "line", "line")), weighted(of_notice)
-    dots = left.withColumnRenamed("weight", "line_weight").join(right, "term").groupBy("line", "licence") \
+    dots = left.withColumnRenamed("weight", "line_weight").join(right, "term").groupBy("line", "notice") \
         .agg(F.sum(F.col("line_weight") * F.col("weight")).alias("dot"))
-    cosine = (F.col("dot") / (F.col("line_norm") * F.col("licence_norm"))).alias("cosine")
-    scored = dots.join(norm(left, "line"), "line").join(norm(right, "licence"), "licence").select("line", "licence", cosine)
+    cosine = (F.col("dot") / (F.col("line_norm") * F.col("notice_norm"))).alias("cosine")
+    scored = dots.join(norm(left, "line"), "line").join(norm(right, "notice"), "notice") \
+        .join(F.broadcast(notices), "notice").select("line", "licence", cosine)
     best = scored.groupBy("line").agg(F.max(F.struct("cosine", "licence")).alias("best")).where(F.col("best.cosine") >= LEAST_COSINE)
     return best.select("line", "best.licence", "best.cosine")
 
@@ -71,7 +76,10 @@ def file_licences(files: DataFrame) -> DataFrame:
     and empty texts have no notice; a null path has no directory.  Repeated rows
     stay, and give the same answer.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(SPEAKS_OF_LICENCE))
+    every = F.split(F.coalesce("text", F.lit("")), "\n")
+    # A title often has its version on the next line.
+    titled = F.transform(every, lambda line, i: F.concat(line, F.lit(" "), F.coalesce(F.get(every, i + 1), F.lit(""))))
+    lines = F.filter(F.concat(every, F.filter(titled, lambda line: F.length(line) < 200)), lambda line: line.rlike(SPEAKS_OF_LICENCE))
     found = keep(files.select("file_id", "path", F.array_distinct(lines).alias("lines")), "licence-lines")
     spoken = found.select("file_id", "path", F.explode("lines").alias("line"))
     known = keep(match_notices(spoken.select("line").distinct()), "known-notices")

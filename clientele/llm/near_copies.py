@@ -239,6 +239,10 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = CORPUS_SIMILARITY_PERCENT) -> DataFrame:
-    """``docs``, all columns, with one document of each near-copy group; rows that repeat a kept doc_id stay with it."""
+    """``docs``, all columns, with one document of each near-copy group.
+
+    Rows that repeat a kept doc_id stay with it, and rows without doc_id, which
+    nothing can name, always stay.
+    """
     copies = near_copy_groups(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
