@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables folder) and works on what the stage
 before it kept.  All but the last return documents with their own columns; the
 last says how many words of each document the mix takes.
+
+Texts that are null, empty or white space fail the quality rules.  Very long texts
+are read whole.  An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -19,22 +22,22 @@ from clientele.sources.tables import load_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and whose host does."""
+    """Documents that pass the quality rules and whose host does; null hosts are judged together."""
     return drop_rejected(docs)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """The document with the smallest number of each group of near copies; rows without number stay."""
     return drop_near_copies(docs)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without items of the benchmark."""
+    """Documents without items of the benchmark, judged by text, so equal texts go or stay together."""
     return drop_leaks(docs, load_table(spark, tables_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind; none is dropped, and a null text stays null."""
     return redact(docs)
 
 
