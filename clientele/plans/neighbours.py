@@ -22,7 +22,7 @@ from clientele.operators.scaling import apply_standardize, fit_moments
 from clientele.plans.scouting import PIVOT_KEYS
 
 SEED = 42
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 50
 MOST_BLOCKS = 4096
 
 
