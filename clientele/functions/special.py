@@ -21,33 +21,26 @@ _NORMAL = NormalDist()
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
+
+    It is evaluated from its tail upwards, twice as deep each time, until the value settles.
+    """
+    def from_depth(pairs: int) -> float:
+        m = np.arange(pairs, dtype="float64")
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        value = 1.0
+        for step in np.column_stack([odd, even]).ravel()[::-1].tolist():
+            value = 1.0 + step / value
+        return 1.0 / value
+
+    pairs, settled = 16, from_depth(8)
+    while pairs <= 65_536:
+        before, settled = settled, from_depth(pairs)
+        if abs(settled - before) <= 1e-15 * abs(settled):
             break
-    return h
+        pairs *= 2
+    return settled
 
 
 def incomplete_beta(x: float, a: float, b: float) -> float:
