@@ -2,25 +2,27 @@
 
 The pages of a host come from a few templates.  A page is read as a stream of
 text slots, each named by the elements around it; repeated slots fold into one.
-The streams of a host are aligned one after another into a single expression
-without alternatives: a slot that some pages lack becomes optional, one that
-repeats in any page becomes repeated.  The slots of that wrapper that belong to
-the article are then read from every page of the host.
+The streams of a host are aligned into a single expression without
+alternatives: a slot that some pages lack becomes optional, one that repeats in
+any page becomes repeated.  Where the pages disagree on the text of a slot, it
+holds content; text on which they agree belongs to the template and is left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from functools import reduce
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.llm.grouping import runs
 from clientele.llm.hashing import chunks
 from clientele.llm.store import keep
 from clientele.sources.tables import load_table
@@ -46,6 +48,9 @@ ASIDE_NAMES = frozenset("nav navigation navbar menu breadcrumb breadcrumbs sideb
                         "comments-area comments-section share-buttons social-links related-posts related-articles search-form login-form".split())
 MAIN = frozenset(["article", "main"])
 
+TEMPLATE_PAGES = 3
+GROUP_PAGES = 500
+
 
 @dataclass(slots=True)
 class _Element:
@@ -121,91 +126,140 @@ def _aside(tag: str, attributes: str) -> bool:
                for name, value in _attributes(attributes))
 
 
-def fold(slots: list[str]) -> list[str]:
-    """The stream with runs of one slot written once, marked by ``+``."""
-    folded: list[str] = []
-    for slot in slots:
-        if folded and folded[-1].rstrip("+") == slot:
-            folded[-1] = slot + "+"
-        else:
-            folded.append(slot)
-    return folded
-
-
-def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper widened to accept ``stream``: what only one of them has becomes optional (``?``)."""
-    plain = lambda slots: [s.rstrip("+?*") for s in slots]
-    mark = {("", ""): "", ("+", ""): "+", ("", "+"): "+", ("+", "+"): "+"}
-    tail = lambda slot: slot[len(slot.rstrip("+?*")):]
-    loose = lambda slot: slot.rstrip("+?*") + ("*" if "+" in tail(slot) or "*" in tail(slot) else "?")
-    merged: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, plain(wrapper), plain(stream), autojunk=False).get_opcodes():
-        if kind == "equal":
-            for old, new in zip(wrapper[a:b], stream[c:d]):
-                name, old_mark, new_mark = old.rstrip("+?*"), tail(old), tail(new)
-                merged.append(name + (mark[old_mark, new_mark] if old_mark in ("", "+") else "*" if "+" in new_mark or old_mark == "*" else "?"))
-        else:
-            merged += [loose(s) for s in [*wrapper[a:b], *stream[c:d]]]
-    return fold_optional(merged)
-
-
-def fold_optional(slots: list[str]) -> list[str]:
-    """Neighbouring entries for one slot as a single repeated one."""
-    out: list[str] = []
-    for slot in slots:
-        if out and out[-1].rstrip("+?*") == slot.rstrip("+?*"):
-            out[-1] = slot.rstrip("+?*") + ("*" if out[-1][-1] in "?*" and slot[-1] in "?*" else "+")
-        else:
-            out.append(slot)
-    return out
-
-
-def article_slots(wrapper: list[str]) -> list[str]:
-    """Slots of the wrapper that hold the article: inside its main element if there is one, else all that is not set apart."""
-    names = list(dict.fromkeys(s.rstrip("+?*") for s in wrapper))
-    names = [n for n in names if "!" not in n]
-    return [n for n in names if not MAIN.isdisjoint(n.split("/"))] or names
+@dataclass(frozen=True, slots=True)
+class Slot:
+    """An entry of a wrapper: ``shared`` names the texts that all ``pages`` with this slot have there."""
+
+    name: str
+    optional: bool = False
+    repeated: bool = False
+    pages: int = 1
+    shared: frozenset[str] = frozenset()
+
+    def __str__(self) -> str:
+        return self.name + ("", "+", "?", "*")[2 * self.optional + self.repeated]
+
+
+def _named(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _in_main(slot: str) -> bool:
+    return not MAIN.isdisjoint(slot.split("/"))
+
+
+def page_wrapper(html: str) -> list[Slot]:
+    """The wrapper of a single page.
+
+    A slot that comes again, at once or within a group that repeats, is
+    written once as repeated.  Texts are noted only where the wrapper has to
+    tell article from frame: neither set apart nor in the main element.
+    """
+    texts: dict[str, list[str]] = {}
+    for slot, text in text_slots(html):
+        texts.setdefault(slot, []).append(text)
+    return [Slot(slot, repeated=len(found) > 1, shared=frozenset() if "!" in slot or _in_main(slot) else frozenset(map(_named, found)))
+            for slot, found in texts.items()]
+
+
+def align(wrapper: list[Slot], other: list[Slot]) -> list[Slot]:
+    """One wrapper that accepts what either accepts.
+
+    What only one of them has becomes optional and keeps its place between its
+    neighbours.  Texts that differ in a common slot are content; those that
+    agree stay part of the wrapper.
+    """
+    def both(a: Slot, b: Slot | None) -> Slot:
+        if b is None:
+            return replace(a, optional=True)
+        return Slot(a.name, a.optional or b.optional, a.repeated or b.repeated, a.pages + b.pages, a.shared & b.shared)
+
+    left, right = [s.name for s in wrapper], [s.name for s in other]
+    matching = {s.name: s for s in other}
+    if left == right:
+        return [both(a, b) for a, b in zip(wrapper, other)]
+    known, merged = set(left), []
+    for kind, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
+        merged += [both(s, matching.get(s.name)) for s in wrapper[a:b]]
+        merged += [both(s, None) for s in other[c:d] if s.name not in known]
+    return merged
+
+
+def write_wrapper(wrapper: list[Slot]) -> str:
+    return "\n".join(f"{s.name}\t{int(s.optional)}\t{int(s.repeated)}\t{s.pages}\t{' '.join(sorted(s.shared))}" for s in wrapper)
+
+
+def read_wrapper(written: str) -> list[Slot]:
+    rows = (line.split("\t") for line in written.split("\n") if line)
+    return [Slot(name, optional == "1", repeated == "1", int(pages), frozenset(shared.split())) for name, optional, repeated, pages, shared in rows]
+
+
+def frame_texts(wrapper: list[Slot]) -> frozenset[tuple[str, str]]:
+    """(slot, name of the text) of what belongs to the template because enough different pages agree on it."""
+    return frozenset((s.name, text) for s in wrapper if s.pages >= TEMPLATE_PAGES for text in s.shared)
+
+
+def _merge(wrappers: DataFrame, groups: int) -> DataFrame:
+    """host and wrapper: those of a host aligned in ``groups`` groups."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, "part"):
+            merged = reduce(align, map(read_wrapper, group["wrapper"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array([group["host"][0].as_py()], pa.string()), pa.array([write_wrapper(merged)], pa.string())],
+                                             ["host", "wrapper"])
+
+    part = F.xxhash64("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)))
+    return wrappers.select(part.alias("part"), "host", "wrapper").repartition("part").sortWithinPartitions("part", "wrapper") \
+        .mapInArrow(run, "host string, wrapper string")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host and the article slots of its wrapper; equal streams are counted before they meet."""
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "html"):
-            found = ["\n".join(fold([slot for slot, _ in text_slots(html or "")])) for html in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], ["host", "stream"])
+    """host and wrapper, from the columns host and html.
 
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[str] = []
-        for stream in rows.sort_values(["pages", "stream"], ascending=[False, True])["stream"]:
-            slots = stream.split("\n") if stream else []
-            wrapper = align(wrapper, slots) if wrapper else slots
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "slots": ["\n".join(article_slots(wrapper))]})
+    Pages alike in all that a wrapper notes count once.  The others are aligned
+    in groups of bounded size, then the wrappers of the groups, until one is
+    left for each host.
+    """
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "html"):
+            found = [write_wrapper(page_wrapper(html or "")) for html in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], ["host", "wrapper"])
 
-    distinct = pages.select("host", "html").mapInArrow(streams, "host string, stream string").groupBy("host", "stream").agg(F.count("*").alias("pages"))
-    return distinct.groupBy("host").applyInPandas(infer, "host string, slots string")
+    wrappers = keep(pages.select("host", "html").mapInArrow(single, "host string, wrapper string").distinct(), "page-wrappers")
+    groups = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    while groups > 1:
+        groups = -(-groups // GROUP_PAGES)
+        wrappers = _merge(wrappers, groups)
+    return wrappers
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     Blocks of text follow in page order, one space apart; character references
-    are decoded.  A null or empty page has an empty text.  Pages without a url
-    share a wrapper.  A page that has none of its host's article slots gives
-    all text that is not set apart.  Equal rows give equal rows.
+    are decoded.  The article is what the main element holds.  On a page
+    without one it is all that is neither set apart nor part of the host's
+    template, which is what three or more different pages, and all that have
+    that slot, repeat there.  A page that holds nothing else keeps it.  A null
+    or empty page has an empty text.  Pages without a url share a wrapper.
+    Very long pages are read whole.  Equal rows give equal rows, and an empty
+    table an empty result.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "html"):
             texts = []
-            for html, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
-                wanted = frozenset((slots or "").split("\n"))
+            for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
                 found = [(slot, text) for slot, text in text_slots(html or "") if "!" not in slot]
-                texts.append(" ".join([text for slot, text in found if slot in wanted] or [text for _, text in found]))
+                article = [text for slot, text in found if _in_main(slot)]
+                if not article:
+                    frame = frame_texts(read_wrapper(wrapper or ""))
+                    article = [text for slot, text in found if (slot, _named(text)) not in frame] or [text for _, text in found]
+                texts.append(" ".join(article))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host")
     named = pages.select(F.col("page_id").cast("long"), "url", "html", host)
     wrappers = keep(infer_wrappers(named), "wrappers")
-    return named.join(wrappers, "host", "left").select("page_id", "url", "html", "slots") \
+    return named.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper") \
         .mapInArrow(read, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

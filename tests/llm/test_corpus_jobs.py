@@ -223,7 +223,29 @@ def test_articles_in_clipped_or_named_elements_are_kept():
 
 
 def test_wrapper_accepts_all_streams():
-    assert page_text.align(["a", "b+", "c"], ["a", "x", "b", "c"]) == ["a", "x?", "b+", "c"]
+    slot = page_text.Slot
+    merged = page_text.align([slot("a"), slot("b", repeated=True), slot("c")], [slot("a"), slot("x"), slot("b"), slot("c")])
+    assert list(map(str, merged)) == ["a", "x?", "b+", "c"]
+    again = page_text.align(merged, [slot("x"), slot("a")])
+    assert sorted(map(str, again)) == ["a", "b*", "c?", "x?"]
+    assert page_text.read_wrapper(page_text.write_wrapper(again)) == again
+
+
+@pytest.mark.parametrize("group_pages", [2, 500])
+def test_text_that_a_host_repeats_is_template(spark, monkeypatch, group_pages):
+    """Without main or article element only the host's wrapper tells frame from content."""
+    monkeypatch.setattr(page_text, "GROUP_PAGES", group_pages)
+    page = lambda i: (f"<body><div>All rights kept</div>{'<p>Now on sale</p>' if i % 2 else ''}<div><h2>Title {i}</h2><div>Body {i}"
+                      f"</div><div>more {i}</div></div><div>Call us</div></body>")
+    rows = [(i, "http://many.example/a", page(i)) for i in range(9)]
+    rows += [(20 + i, "http://two.example/a", page(2 * i)) for i in range(2)]  # too few pages to tell
+    rows += [(30 + i, "http://same.example/a", page(0)) for i in range(5)]  # copies say nothing about a template
+    rows += [(40 + i, "http://main.example/a", f"<div>All</div><main><p>Same words</p><p>{i}</p></main>") for i in range(4)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(9)] == [f"Title {i} Body {i} more {i}" for i in range(9)]
+    assert [found[20 + i] for i in range(2)] == [f"All rights kept Title {2 * i} Body {2 * i} more {2 * i} Call us" for i in range(2)]
+    assert {found[30 + i] for i in range(5)} == {"All rights kept Title 0 Body 0 more 0 Call us"}
+    assert [found[40 + i] for i in range(4)] == [f"Same words {i}" for i in range(4)]
 
 
 def test_fuzzy_passages_are_found(spark):
