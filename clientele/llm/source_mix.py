@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm.store import keep
 from clientele.llm.wording import words_of
+from clientele.operators.ranking import global_row_number, row_number_within
 from clientele.sources.tables import load_table
 
 WEIGHTS = (5, 2, 1)
@@ -26,6 +27,15 @@ MAX_PASSES = 2
 DOCS_PER_SHARD = 2_000
 
 
+def _with_sums(df: DataFrame, within: Sequence[str], **sums: Column) -> DataFrame:
+    """``df`` with aggregates of each row's group, which are summed before they are shuffled."""
+    found = df.groupBy(*within).agg(*[value.alias(name) for name, value in sums.items()])
+    if within:
+        return df.join(found, list(within))
+    row = found.first()
+    return df.withColumns({name: F.lit(row[name]).cast(kind) for name, kind in found.dtypes})
+
+
 def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``parties`` with ``blocks``: their whole numbers of the ``seats`` of their group.
 
@@ -33,62 +43,61 @@ def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str],
     party's exact share misses the number of seats by half a seat per party at
     most, which bounds how far the shares can be scaled; only quotients inside
     that band are ranked, about four per party however many seats there are.
+    Ranks come from one sorted table, so no group has to fit in a task.  The
+    columns ``within`` hold no nulls.
     """
-    group = Window.partitionBy(*within)
-    share = F.when(F.sum(votes).over(group) > 0, F.col(votes) * F.col(seats) / F.sum(votes).over(group)).otherwise(0.0)
-    slack = F.count("*").over(group) / (2 * F.greatest(F.col(seats), F.lit(1)))
+    share = F.when(F.col("_votes") > 0, F.col(votes) * F.col(seats) / F.col("_votes")).otherwise(0.0)
+    slack = F.col("_parties") / (2 * F.greatest(F.col(seats), F.lit(1)))
     sure = F.greatest(F.lit(0), F.floor(F.col("_share") * (1 - F.col("_slack")) - 0.5)).cast("long")
     most = F.floor(F.col("_share") * (1 + F.col("_slack")) + 1.5).cast("long")
-    banded = parties.withColumns({"_share": share, "_slack": slack}).withColumns({"_sure": sure, "_most": most})
-    left = F.col(seats) - F.sum("_sure").over(group)
-    quotients = banded.withColumn("_left", left) \
-        .withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.greatest("_most", F.col("_sure") + 1)))) \
-        .withColumn("_rank", F.row_number().over(
-            group.orderBy((F.col(votes) / (2 * F.col("_seat") - 1)).desc(), *(F.col(c).asc_nulls_last() for c in order))))
-    won = F.count(F.when((F.col("_rank") <= F.col("_left")) & (F.col(votes) > 0), 1))
-    return quotients.groupBy(*parties.columns, "_sure").agg(won.alias("_won")) \
+    banded = _with_sums(parties, within, _votes=F.sum(votes), _parties=F.count("*")) \
+        .withColumns({"_share": share, "_slack": slack}).withColumns({"_sure": sure, "_most": most})
+    quotients = _with_sums(banded, within, _given=F.sum("_sure")) \
+        .withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.greatest("_most", F.col("_sure") + 1))))
+    best_first = [(F.col(votes) / (2 * F.col("_seat") - 1)).desc(), *(F.col(c).asc_nulls_last() for c in order)]
+    ranked = row_number_within(quotients, within, best_first, "_rank") if within else global_row_number(quotients, best_first, "_rank")
+    won = F.count(F.when((F.col("_rank") <= F.col(seats) - F.col("_given")) & (F.col(votes) > 0), 1))
+    return ranked.groupBy(*parties.columns, "_sure").agg(won.alias("_won")) \
         .select(*parties.columns, (F.col("_sure") + F.col("_won")).alias("blocks"))
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """source, source_size, source_docs and target: the words that the mix should take from it.
+    """source, source_no, source_size, source_docs and target: the words that the mix should take from it.
 
-    Reads one row per source; sources in code-point order, null last, weigh
-    5, 2, 1 and so on.  Sources whose limit is low for their weight reach it
-    first; the level at which the others share the rest is found from running
-    sums in that order.
+    Sources are numbered in code-point order, null last, and weigh 5, 2, 1 and
+    so on.  All share the mix by weight; those whose share is above their limit
+    get the limit, and the others share what is left, until no share is too
+    large.  Each such pass sums one row per source.
     """
-    everything = Window.partitionBy()
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.col("_n") - 1) % len(WEIGHTS) + 1)
-    weighed = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs")) \
-        .withColumn("_n", F.row_number().over(by_name)).withColumn("_weight", weight) \
-        .withColumn("_limit", F.col("source_size") * MAX_PASSES)
-    before = Window.orderBy(F.col("_limit") / F.col("_weight"), "_n").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(F.col("_limit") / F.col("_weight"), "_n").rowsBetween(0, Window.unboundedFollowing)
-    rest = F.sum("source_size").over(everything) * (MIX_PERCENT / 100) - F.coalesce(F.sum("_limit").over(before), F.lit(0))
-    level = rest / F.sum("_weight").over(after)
-    shared = weighed.withColumn("_level", level).withColumn(
-        "_level", F.min(F.when(F.col("_level") * F.col("_weight") <= F.col("_limit"), F.struct(F.col("_limit") / F.col("_weight"), "_n", "_level"))).over(everything)["_level"])
-    target = F.least(F.col("_limit").cast("double"), F.coalesce(F.col("_level") * F.col("_weight"), F.col("_limit")))
-    return shared.select("source", "source_size", "source_docs", target.alias("target"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
+    weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), ((F.col("source_no") - 1) % len(WEIGHTS) + 1).cast("int"))
+    weighed = keep(global_row_number(sources, [F.col("source").asc_nulls_last()], "source_no")
+                   .withColumns({"_weight": weight, "_limit": F.col("source_size") * MAX_PASSES}), "sources")
+    words = weighed.agg(F.sum("source_size")).first()[0] or 0
+    level, full = 0.0, -1
+    while True:
+        above = F.col("_limit") <= F.lit(level) * F.col("_weight")
+        now = weighed.agg(F.count(F.when(above, 1)).alias("full"), F.sum(F.when(above, F.col("_limit"))).alias("given"),
+                          F.sum(F.when(~above, F.col("_weight"))).alias("weights")).first()
+        if now["full"] == full or not now["weights"]:
+            break
+        full, level = now["full"], (words * MIX_PERCENT / 100 - (now["given"] or 0)) / now["weights"]
+    target = F.least(F.col("_limit").cast("double"), F.lit(level) * F.col("_weight"))
+    return weighed.select("source", "source_no", "source_size", "source_docs", target.alias("target"))
 
 
 def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """source, shard and quota: the words to take from each shard."""
-    counted = targets.withColumn("_mix", F.round(F.sum("target").over(Window.partitionBy())).cast("long"))
-    by_source = apportion(counted, "target", "_mix", [], ["source"]).withColumnRenamed("blocks", "_source_blocks") \
-        .withColumnRenamed("source", "_source")
-    shards = sizes.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
-    held = shards.join(by_source, shards["source"].eqNullSafe(by_source["_source"])) \
-        .select("source", "shard", "shard_size", "_source_blocks")
-    return apportion(held, "shard_size", "_source_blocks", ["source"], ["shard"]).select(
-        F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size",
-        F.least(F.col("blocks"), F.col("shard_size") * MAX_PASSES).alias("quota"))
-
-
-def _before(sizes: DataFrame, seed: int) -> Column:
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text_hash")
+    """source_no, shard, shard_size and quota: the words to take from each shard."""
+    mix = F.lit(round(targets.agg(F.sum("target")).first()[0] or 0)).cast("long")
+    by_source = apportion(targets.select("source_no", "target", mix.alias("mix")), "target", "mix", [], ["source_no"])
+    shards = sizes.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"))
+    held = keep(shards.join(by_source.select("source_no", F.col("blocks").alias("source_blocks")), "source_no"), "shards")
+    return apportion(held, "shard_size", "source_blocks", ["source_no"], ["shard"]).select(
+        "source_no", "shard", "shard_size", F.least(F.col("blocks"), F.col("shard_size") * MAX_PASSES).alias("quota"))
+
+
+def _before(seed: int) -> Column:
+    order = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text_hash")
     return F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
@@ -105,13 +114,11 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     measured = keep(docs.select("doc_id", "source", text_hash.alias("text_hash"),
                                 F.size(words_of(F.col("text"))).cast("long").alias("size")), "word-counts")
     targets = keep(source_targets(measured), "source-targets")
-    wanted = targets.select(F.col("source").alias("_from"), "source_size", "target",
+    wanted = targets.select(F.col("source").alias("_from"), "source_no", "source_size", "target",
                             F.ceil(F.col("source_docs") / DOCS_PER_SHARD).alias("shards"))
     sharded = measured.join(wanted, measured["source"].eqNullSafe(wanted["_from"])) \
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), F.col("shards"))).drop("_from", "shards")
-    quotas = _quotas(sharded, targets)
-    placed = sharded.withColumn("before", _before(sharded, seed))
-    joined = placed.join(quotas, placed["source"].eqNullSafe(quotas["_source"]) & (placed["shard"] == quotas["_shard"]))
+    joined = sharded.withColumn("before", _before(seed)).join(_quotas(sharded, targets), ["source_no", "shard"])
     passes = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - passes * F.col("shard_size") - F.col("before")))
     return joined.select("doc_id", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"))
