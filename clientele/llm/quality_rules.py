@@ -87,17 +87,20 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def judge_hosts(measured: DataFrame, max_failure_rate: float = 0.8) -> DataFrame:
     """Host, its documents, its shrunken failure rate and whether it is rejected.
 
-    The beta prior has the mean and spread of the hosts' own failure rates
-    (method of moments); a single host, or hosts that all fail alike, leave
-    the prior at the weight of one document per host seen.
+    The beta prior has the mean of all documents and the spread of the hosts'
+    failure rates (method of moments), less the spread that chance alone gives
+    hosts of their sizes.  Where nothing is left, as with a single host or hosts
+    of one document each, every host gets the mean.
     """
     hosts = measured.groupBy("source").agg(F.count("*").alias("host_docs"),
                                            F.sum(F.col("failed").cast("long")).alias("host_failed"))
-    rate = F.col("host_failed") / F.col("host_docs")
-    spread = hosts.agg((F.sum("host_failed") / F.sum("host_docs")).alias("mean"), F.var_pop(rate).alias("var"))
-    strength = F.when(F.col("var") > 0, F.greatest(F.lit(1.0), F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1)) \
-        .otherwise(F.lit(1.0))
-    shrunk = (F.col("host_failed") + F.col("mean") * strength) / (F.col("host_docs") + strength)
+    spread = hosts.agg((F.sum("host_failed") / F.sum("host_docs")).alias("mean"),
+                       F.var_pop(F.col("host_failed") / F.col("host_docs")).alias("var"), F.avg(1 / F.col("host_docs")).alias("chance"))
+    most = F.col("mean") * (1 - F.col("mean"))
+    alike = F.try_divide(F.col("var") - most * F.col("chance"), most * (1 - F.col("chance")))
+    strength = F.greatest(F.lit(1.0), F.try_divide(F.lit(1.0), alike) - 1)
+    shrunk = F.when(alike > 1e-9, (F.col("host_failed") + F.col("mean") * strength) / (F.col("host_docs") + strength)) \
+        .otherwise(F.col("mean"))
     return hosts.crossJoin(F.broadcast(spread)).select(
         "source", "host_docs", shrunk.alias("host_failure_rate"), (shrunk > max_failure_rate).alias("host_rejected"))
 

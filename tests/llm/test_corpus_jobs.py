@@ -166,6 +166,16 @@ def test_best_match_is_the_edit_distance():
         assert leaks.best_match(item, window)[0] == min(row)
 
 
+def test_small_hosts_that_differ_by_chance_get_the_common_rate(spark):
+    rates = lambda rows: {r.source: r.host_failure_rate for r in quality_rules.judge_hosts(spark.createDataFrame(rows, "source string, failed boolean")).collect()}
+    by_chance = [(f"host{i}", failed) for i in range(40) for failed in (i % 2 == 0, i % 4 < 2)]
+    assert set(rates(by_chance).values()) == {0.5}
+    assert set(rates([(f"host{i}", i < 3) for i in range(12)]).values()) == {0.25}
+    assert rates([("only", True), ("only", False)]) == {"only": 0.5}
+    apart = rates([("bad", i > 0) for i in range(50)] + [("good", i == 0) for i in range(50)])
+    assert apart["bad"] > 0.95 and apart["good"] < 0.05
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     docs = table(spark, [" ".join(prose(i, 1 + i % 90)) for i in range(600)] + [None, ""], ["c", "a", "a", None, "b"])
     mixed = source_mix.mix_sources(docs).collect()
