@@ -5,6 +5,10 @@ grams inside it.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a text has about one anchor per ninety bytes.  Only
 anchors that occur more than once are followed up: the windows filed there are
 compared byte by byte.
+
+Next to a passage that very many texts hold, one anchor can have a different
+surrounding in each of them.  The windows of such common anchors never meet in
+one task: their 128-bit hashes are counted, and those that occur once stay.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from clientele.sources.tables import load_table
 
 LENGTH = 200
 GRAM = 24
+MOST_PLACES = 2_000
 _REACH = LENGTH - GRAM + 1
 _CODES = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
-_FACTORS = [np.uint64(int(f) | 1) for f in np.random.default_rng(9).integers(1, 1 << 63, 5)]
+_FACTORS = [np.uint64(int(f) | 1) for f in np.random.default_rng(9).integers(1, 1 << 63, 9)]
+_CHECKS = np.random.default_rng(10).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def anchored_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,6 +78,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text, marks in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("marks").to_pylist()):
             whole = text.as_buffer().to_pybytes()
             for mark in marks:
+                if mark["common"]:
+                    continue
                 keys.append(key)
                 anchors.append(mark["anchor"])
                 firsts.append(mark["first"])
@@ -111,6 +119,66 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["key", "start", "stop"])
 
 
+def window_hashes(text: bytes, codes: np.ndarray) -> np.ndarray:
+    """A hash of every 200-byte window, built from halves of 128, 64 and 8 bytes."""
+    grams = {1: codes[np.frombuffer(text, np.uint8)]}
+    for i in range(7):
+        half = 1 << i
+        grams[2 * half] = grams[half][:-half] * _FACTORS[i] + grams[half][half:]
+    count = len(text) - LENGTH + 1
+    front = grams[128][:count] * _FACTORS[7] + grams[64][128:128 + count]
+    return mix(front * _FACTORS[8] + grams[8][192:192 + count])
+
+
+def _common_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of common anchors, each once per batch with the number of times it occurs there and one of its places."""
+    for batch in chunks(batches):
+        rows, places, hashes, checks = [], [], [], []
+        for row, (text, marks) in enumerate(zip(batch.column("text"), batch.column("marks").to_pylist())):
+            whole = text.as_buffer().to_pybytes()
+            for mark in marks:
+                if mark["common"]:
+                    part = whole[mark["first"]:mark["last"] + LENGTH]
+                    hashes.append(window_hashes(part, _CODES))
+                    checks.append(window_hashes(part, _CHECKS))
+                    places.append(np.arange(mark["first"], mark["last"] + 1))
+                    rows.append(np.full(len(places[-1]), row))
+        if hashes:
+            window, check = np.concatenate(hashes), np.concatenate(checks)
+            order = np.lexsort((check, window))
+            window, check = window[order], check[order]
+            first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]) | (check[1:] != check[:-1])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(window[first].view(np.int64)), pa.array(check[first].view(np.int64)), pa.array(np.diff(np.r_[first, len(window)])),
+                 batch.column("key").take(pa.array(np.concatenate(rows)[order[first]])), pa.array(np.concatenate(places)[order[first]])],
+                ["window", "check", "times", "key", "place"])
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Byte runs under common anchors that are left when the windows found once are taken out."""
+    for batch in batches:
+        found = []
+        for key, marks, single in zip(*(batch.column(c).to_pylist() for c in ("key", "marks", "single"))):
+            single = np.sort(np.array(single or [], np.int64))
+            for mark in marks:
+                if mark["common"]:
+                    inside = single[np.searchsorted(single, mark["first"]):np.searchsorted(single, mark["last"], "right")]
+                    edges = np.r_[mark["first"] - 1, inside, mark["last"] + 1]
+                    found += [(key, int(a) + 1, int(b) - 1 + LENGTH) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1]
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))],
+                                         ["key", "start", "stop"])
+
+
+def _common_spans(marked: DataFrame) -> DataFrame:
+    """key, start and stop of repeated bytes under common anchors; no task gathers the windows of one anchor."""
+    common = marked.where(F.exists("marks", lambda m: m["common"]))
+    single = common.mapInArrow(_common_windows, "window long, check long, times long, key binary, place long") \
+        .groupBy("window", "check").agg(F.sum("times").alias("times"), F.min("key").alias("key"), F.min("place").alias("place")) \
+        .where("times = 1").groupBy("key").agg(F.collect_list("place").alias("single"))
+    return common.select("key", "marks").dropDuplicates(["key"]).join(single, "key", "left") \
+        .mapInArrow(_common_runs, "key binary, start long, stop long")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         out = []
@@ -128,23 +196,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every document's UTF-8 bytes.
 
     Strings are judged on the input: overlapping repeats all go, also both
     copies of a repeat, and repeats inside one document.  Texts under 200
     bytes, empty and null ones (no bytes) stay as they are.  Equal texts get equal
     results, so repeated rows and doc_ids do no harm; other columns are not read.
+    Anchors with more than ``most_places`` places are resolved by counting instead of
+    comparing, with the same result.
     """
     key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
     texts = docs.select("text", key).where(F.octet_length("text") >= LENGTH)
     windows = texts.mapInArrow(_anchors, "key binary, anchor long, first long, last long, places long")
-    repeated = windows.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    marks = windows.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("marks"))
+    repeated = windows.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1") \
+        .select("anchor", (F.col("places") > most_places).alias("common"))
+    marks = windows.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "last", "common")).alias("marks"))
     marked = keep(texts.join(marks.hint("shuffle_hash"), "key").select("key", "text", "marks"), "marked-texts")
     contexts = marked.mapInArrow(_contexts, "key binary, anchor long, first long, context binary")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "key binary, start long, stop long") \
-        .groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        .union(_common_spans(marked)).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cut = marked.select("key", "text").dropDuplicates(["key"]).join(spans, "key").select("key", "text", "spans") \
         .mapInArrow(_cut, "key binary, n_removed long, n_spans long, kept_sha256 string")
     whole = docs.select(F.col("doc_id").cast("long"), key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -306,7 +306,8 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert len(found) == 7
 
 
-def test_repeated_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("most_places", [2_000, 3, 0])
+def test_repeated_bytes_match_brute_force(spark, most_places):
     from clientele.llm.repeated_bytes import remove_repeats
     line, other = " ".join(prose(70, 60))[:230], " ".join(prose(71, 60))[:199]
     texts = [" ".join(prose(72, 50)) + line, line + "é" + " ".join(prose(73, 50)), other + "1", other + "2", None, "", "ab" * 300,
@@ -318,4 +319,4 @@ def test_repeated_bytes_match_brute_force(spark):
         gone = {j for i in range(len(b) - 199) if windows.count(b[i:i + 200]) > 1 for j in range(i, i + 200)}
         spans = sum(1 for i in range(len(b) - 199) if windows.count(b[i:i + 200]) > 1 and i not in {j for k in range(i) if windows.count(b[k:k + 200]) > 1 for j in range(k, k + 201)})
         want.append((len(want), len(b), len(gone), spans, hashlib.sha256(bytes(x for i, x in enumerate(b) if i not in gone)).hexdigest()))
-    assert sorted(map(tuple, remove_repeats(table(spark, texts)).collect())) == want
+    assert sorted(map(tuple, remove_repeats(table(spark, texts), most_places).collect())) == want
