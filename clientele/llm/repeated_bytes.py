@@ -72,20 +72,23 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(places)], ["key", "anchor", "first", "last", "places"])
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        keys, anchors, firsts, contexts = [], [], [], []
-        for key, text, marks in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("marks").to_pylist()):
-            whole = text.as_buffer().to_pybytes()
-            for mark in marks:
-                if mark["common"]:
-                    continue
-                keys.append(key)
-                anchors.append(mark["anchor"])
-                firsts.append(mark["first"])
-                contexts.append(whole[mark["first"]:mark["last"] + LENGTH])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(anchors, pa.int64()), pa.array(firsts, pa.int64()),
-                                          pa.array(contexts, pa.binary())], ["key", "anchor", "first", "context"])
+def _contexts(marked: DataFrame, common: bool) -> DataFrame:
+    """key, anchor, first window and bytes of every run of windows under common or under other anchors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            keys, anchors, firsts, contexts = [], [], [], []
+            for key, text, marks in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("marks").to_pylist()):
+                whole = text.as_buffer().to_pybytes()
+                for mark in marks:
+                    if mark["common"] == common:
+                        keys.append(key)
+                        anchors.append(mark["anchor"])
+                        firsts.append(mark["first"])
+                        contexts.append(whole[mark["first"]:mark["last"] + LENGTH])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(anchors, pa.int64()), pa.array(firsts, pa.int64()),
+                                              pa.array(contexts, pa.binary())], ["key", "anchor", "first", "context"])
+
+    return marked.mapInArrow(run, "key binary, anchor long, first long, context binary")
 
 
 def repeated_runs(contexts: Counter) -> dict[bytes, list[tuple[int, int]]]:
@@ -131,27 +134,20 @@ def window_hashes(text: bytes, codes: np.ndarray) -> np.ndarray:
 
 
 def _common_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of common anchors, each once per batch with the number of times it occurs there and one of its places."""
-    for batch in chunks(batches):
-        rows, places, hashes, checks = [], [], [], []
-        for row, (text, marks) in enumerate(zip(batch.column("text"), batch.column("marks").to_pylist())):
-            whole = text.as_buffer().to_pybytes()
-            for mark in marks:
-                if mark["common"]:
-                    part = whole[mark["first"]:mark["last"] + LENGTH]
-                    hashes.append(window_hashes(part, _CODES))
-                    checks.append(window_hashes(part, _CHECKS))
-                    places.append(np.arange(mark["first"], mark["last"] + 1))
-                    rows.append(np.full(len(places[-1]), row))
-        if hashes:
-            window, check = np.concatenate(hashes), np.concatenate(checks)
-            order = np.lexsort((check, window))
-            window, check = window[order], check[order]
-            first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]) | (check[1:] != check[:-1])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(window[first].view(np.int64)), pa.array(check[first].view(np.int64)), pa.array(np.diff(np.r_[first, len(window)])),
-                 batch.column("key").take(pa.array(np.concatenate(rows)[order[first]])), pa.array(np.concatenate(places)[order[first]])],
-                ["window", "check", "times", "key", "place"])
+    """Windows of distinct contexts, each once per batch with the number of times it occurs there and one of its places."""
+    for batch in chunks(batches, "context"):
+        contexts = [c.as_buffer().to_pybytes() for c in batch.column("context")]
+        window, check = (np.concatenate([window_hashes(c, codes) for c in contexts]) for codes in (_CODES, _CHECKS))
+        counts = np.array([len(c) - LENGTH + 1 for c in contexts])
+        row = np.repeat(np.arange(len(contexts)), counts)
+        place = np.arange(len(row)) + (np.asarray(batch.column("first")) - np.cumsum(counts) + counts)[row]
+        order = np.lexsort((check, window))
+        window, check, row, place = window[order], check[order], row[order], place[order]
+        first = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]) | (check[1:] != check[:-1])])
+        times = np.add.reduceat(np.asarray(batch.column("times"))[row], first)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(window[first].view(np.int64)), pa.array(check[first].view(np.int64)), pa.array(times),
+             batch.column("key").take(pa.array(row[first])), pa.array(place[first])], ["window", "check", "times", "key", "place"])
 
 
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +168,8 @@ def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _common_spans(marked: DataFrame) -> DataFrame:
     """key, start and stop of repeated bytes under common anchors; no task gathers the windows of one anchor."""
     common = marked.where(F.exists("marks", lambda m: m["common"]))
-    single = common.mapInArrow(_common_windows, "window long, check long, times long, key binary, place long") \
+    contexts = _contexts(common, True).groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min("key").alias("key"), F.min("first").alias("first"))
+    single = contexts.mapInArrow(_common_windows, "window long, check long, times long, key binary, place long") \
         .groupBy("window", "check").agg(F.sum("times").alias("times"), F.min("key").alias("key"), F.min("place").alias("place")) \
         .where("times = 1").groupBy("key").agg(F.collect_list("place").alias("single"))
     return common.select("key", "marks").dropDuplicates(["key"]).join(single, "key", "left") \
@@ -213,8 +210,7 @@ def remove_repeats(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame
         .select("anchor", (F.col("places") > most_places).alias("common"))
     marks = windows.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "first", "last", "common")).alias("marks"))
     marked = keep(texts.join(marks.hint("shuffle_hash"), "key").select("key", "text", "marks"), "marked-texts")
-    contexts = marked.mapInArrow(_contexts, "key binary, anchor long, first long, context binary")
-    spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "key binary, start long, stop long") \
+    spans = _contexts(marked, False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "key binary, start long, stop long") \
         .union(_common_spans(marked)).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cut = marked.select("key", "text").dropDuplicates(["key"]).join(spans, "key").select("key", "text", "spans") \
         .mapInArrow(_cut, "key binary, n_removed long, n_spans long, kept_sha256 string")
