@@ -74,7 +74,7 @@ def overlapping(stats: DataFrame, share: float = OVERLAP_SHARE) -> DataFrame:
 
 
 def overlapping_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = rating_matrix(distinct_ratings(spark, tables_dir))
+    matrix = rating_matrix(distinct_ratings(spark, tables_dir)).cache()
     out = overlapping(pair_stats(matrix, targets(spark, tables_dir)))
     return out.select("target_user", "userId", "shared", "target_movies")
 
@@ -86,7 +86,7 @@ def neighbours(matrix: DataFrame, target_users: DataFrame, min_corr: float = MIN
 
 
 def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = rating_matrix(distinct_ratings(spark, tables_dir))
+    matrix = rating_matrix(distinct_ratings(spark, tables_dir)).cache()
     return neighbours(matrix, targets(spark, tables_dir))
 
 
@@ -104,7 +104,7 @@ def user_based(ratings: DataFrame, matrix: DataFrame, target_users: DataFrame, m
 
 def user_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = distinct_ratings(spark, tables_dir)
-    return user_based(ratings, rating_matrix(ratings), targets(spark, tables_dir), titles(spark, tables_dir))
+    return user_based(ratings, rating_matrix(ratings).cache(), targets(spark, tables_dir), titles(spark, tables_dir))
 
 
 def latest_top_rated(ratings: DataFrame, rating: float = 5.0) -> DataFrame:
