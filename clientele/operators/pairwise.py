@@ -20,16 +20,19 @@ PAIRS_AT_ONCE = 2_000_000
 SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
 
-def pair_sums(ratings: DataFrame, items: int, block: int = BLOCK, rows_per_task: int = ROWS_PER_TASK, at_once: int = PAIRS_AT_ONCE) -> DataFrame:
+def pair_sums(ratings: DataFrame, items: int, block: int = BLOCK, rows_per_task: int = ROWS_PER_TASK, at_once: int = PAIRS_AT_ONCE,
+              firsts: int | None = None) -> DataFrame:
     """(first, second, n, x, y, xx, yy, xy) of all item pairs with common users, first < second.
 
     ``ratings`` has user, item (0 to ``items`` - 1) and value, each user and item
     once.  n counts common users; x and y sum the values of the first and the second
     item over them, xx, yy and xy their products.  Each row is read once per block of
-    items, so ``items`` should be bounded.
+    items, so ``items`` should be bounded.  With ``firsts`` only pairs whose first item
+    is below it are made.
     """
+    firsts = items if firsts is None else firsts
     blocks = max(1, -(-items // block))
-    cells = [(a, b) for a in range(blocks) for b in range(a, blocks)]
+    cells = [(a, b) for a in range(max(1, -(-firsts // block))) for b in range(a, blocks)]
     of_block = [[i for i, cell in enumerate(cells) if a in cell] for a in range(blocks)]
     salts = 1 + ratings.count() * 2 // max(blocks, 1) // rows_per_task
     own = F.array(*[F.array(*[F.lit(i) for i in own]) for own in of_block])
@@ -46,11 +49,11 @@ def pair_sums(ratings: DataFrame, items: int, block: int = BLOCK, rows_per_task:
             held.append([np.asarray(batch.column(c)) for c in ("user", "item", "value")])
             user, item, value = (np.concatenate(c) for c in zip(*held))
             last = int(np.searchsorted(user, user[-1]))
-            _add(sums, user[:last], item[:last], value[:last], cell, block, at_once)
+            _add(sums, user[:last], item[:last], value[:last], cell, block, at_once, firsts)
             held = [[user[last:], item[last:], value[last:]]]
         if cell is None:
             return
-        _add(sums, *held[0], cell, block, at_once)
+        _add(sums, *held[0], cell, block, at_once, firsts)
         some = np.flatnonzero(sums[0])
         for i in range(0, len(some), 100_000):
             place = some[i:i + 100_000]
@@ -62,10 +65,11 @@ def pair_sums(ratings: DataFrame, items: int, block: int = BLOCK, rows_per_task:
     return found if salts == 1 else found.groupBy("first", "second").agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
-def _add(sums: np.ndarray, user: np.ndarray, item: np.ndarray, value: np.ndarray, cell: tuple[int, int], block: int, at_once: int) -> None:
+def _add(sums: np.ndarray, user: np.ndarray, item: np.ndarray, value: np.ndarray, cell: tuple[int, int], block: int, at_once: int,
+         firsts: int) -> None:
     """Add all pairs of each user's rows, which follow each other in the order of items."""
     ends = np.searchsorted(user, user, "right")
-    later = ends - np.arange(len(user)) - 1
+    later = np.where(item < firsts, ends - np.arange(len(user)) - 1, 0)
     total, first = np.cumsum(later), 0
     while first < len(user):
         last = max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + at_once, "right")))

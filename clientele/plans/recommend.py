@@ -1,19 +1,19 @@
 """User-based and item-based collaborative filtering for requested users.
 
-Work starts from the requested users rather than from all user pairs: the
-targets' rated movies are joined to the other raters of those movies, and the
-overlap count and Pearson sums of each (target, user) pair come out of one
-aggregation.  Item similarities are computed once per distinct seed movie.
-Rare movies are dropped before any similarity work, and no user-by-movie
-pivot is ever built.  The lookup table of similar movies covers the whole
-catalogue and is summed in blocks of movies instead.
+Work starts from the requested users rather than from all user pairs: blocks of
+their ratings meet blocks of all users, and the overlap count and Pearson sums of
+each (target, user) pair are added up inside a task.  Item similarities are
+computed once per distinct seed movie.  Rare movies are dropped before any
+similarity work, and no user-by-movie pivot is ever built.  Correlations of movies, for seeds as for the lookup table of
+the whole catalogue, are summed in blocks of movies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clientele.operators.overlap import overlaps, weighted_means
 from clientele.operators.pairwise import correlation, pair_sums
 from clientele.operators.ranking import global_row_number, top_k_per_group
 from clientele.plans.movies import distinct_ratings, load_ratings, rating_matrix, titles
@@ -31,58 +31,24 @@ def best_first(score: str):
     return F.round(score, 9).desc()
 
 
-def guarded_corr(x: str, y: str):
-    """Pearson correlation, null with fewer than two pairs or a constant side."""
-    return F.when((F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
-                  pearson(x, y))
-
-
-def pearson(x: str, y: str):
-    """Pearson correlation as an aggregate; try_divide keeps constant sides safe under ANSI mode."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
 def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "rec_requests", ["userId"]).distinct() \
         .withColumnRenamed("userId", "target_user")
 
 
-def pair_stats(matrix: DataFrame, target_users: DataFrame) -> DataFrame:
-    """Overlap count and Pearson correlation of each target with every user who can overlap enough.
-
-    Whoever shares more than 60 % of a target's movies shares at least one of
-    any 40 % of them.  Looking for users through the target's least-rated 40 %
-    keeps movies that everybody rated out of the join that finds pairs.
-    """
-    target_rows = matrix.join(target_users, matrix.userId == target_users.target_user, "left_semi") \
-        .select(F.col("userId").alias("target_user"), "movieId", F.col("rating").alias("target_rating"))
-    sizes = target_rows.groupBy("target_user").agg(F.count(F.lit(1)).alias("target_movies"))
-    raters = matrix.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
-    by_raters = Window.partitionBy("target_user").orderBy("raters", "movieId")
-    rare = target_rows.join(raters, "movieId").join(sizes, "target_user") \
-        .withColumn("place", F.row_number().over(by_raters)) \
-        .filter(F.col("place") <= F.ceil((1 - F.lit(OVERLAP_SHARE)) * F.col("target_movies"))).select("target_user", "movieId")
-    candidates = rare.join(matrix, "movieId").filter(F.col("userId") != F.col("target_user")).select("target_user", "userId").distinct()
-    pairs = (candidates.join(matrix, "userId").join(target_rows, ["target_user", "movieId"])
-             .groupBy("target_user", "userId")
-             .agg(F.count(F.lit(1)).alias("shared"), guarded_corr("target_rating", "rating").alias("corr")))
-    return pairs.join(sizes, "target_user")
-
-
-def overlapping(stats: DataFrame, share: float = OVERLAP_SHARE) -> DataFrame:
-    return stats.filter(F.col("shared") > F.lit(share) * F.col("target_movies"))
+def pair_stats(matrix: DataFrame, target_users: DataFrame, min_corr: float | None = None) -> DataFrame:
+    """Overlap count and Pearson correlation of each target with every user who overlaps enough."""
+    target_rows = matrix.join(target_users, matrix.userId == target_users.target_user, "left_semi")
+    return overlaps(matrix, target_rows, OVERLAP_SHARE, min_corr)
 
 
 def overlapping_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     matrix = rating_matrix(distinct_ratings(spark, tables_dir)).cache()
-    out = overlapping(pair_stats(matrix, targets(spark, tables_dir)))
-    return out.select("target_user", "userId", "shared", "target_movies")
+    return pair_stats(matrix, targets(spark, tables_dir)).select("target_user", "userId", "shared", "target_movies")
 
 
 def neighbours(matrix: DataFrame, target_users: DataFrame, min_corr: float = MIN_CORR) -> DataFrame:
-    return (overlapping(pair_stats(matrix, target_users))
-            .filter(F.col("corr").isNotNull() & (F.col("corr") >= min_corr))
-            .select("target_user", "userId", "corr"))
+    return pair_stats(matrix, target_users, min_corr).select("target_user", "userId", "corr")
 
 
 def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +59,8 @@ def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_based(ratings: DataFrame, matrix: DataFrame, target_users: DataFrame, movie_titles: DataFrame,
                min_score: float = MIN_SCORE, k: int = TOP_K) -> DataFrame:
     """Mean of corr x rating over the neighbours' rating rows; top k above ``min_score``."""
-    near = neighbours(matrix, target_users)
-    scored = (near.join(ratings, "userId")
-              .groupBy("target_user", "movieId")
-              .agg(F.avg(F.col("corr") * F.col("rating")).alias("score"))
-              .filter(F.col("score") > min_score))
+    near = reliable_checkpoint(neighbours(matrix, target_users))
+    scored = weighted_means(near, ratings, min_score, k)
     top = top_k_per_group(scored, ["target_user"], [best_first("score"), F.col("movieId").asc()], k)
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "score")
 
@@ -130,15 +93,31 @@ def seed_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seed.join(titles(spark, tables_dir), "movieId", "left").select("target_user", "movieId", "title", "rated_at")
 
 
+def numbered_movies(movies: DataFrame, *before: Column) -> DataFrame:
+    """``movies`` with item = 0.. in the order of ``before`` and movieId.
+
+    A kept movie has more than one in 20,000 of all ratings, so there are fewer than
+    20,000 of them however many ratings come in, and they are numbered in one task.
+    """
+    return reliable_checkpoint(movies.withColumn("item", F.row_number().over(Window.orderBy(*before, "movieId")) - 1))
+
+
+def movie_pairs(matrix: DataFrame, numbered: DataFrame, min_common: int, firsts: int | None = None) -> DataFrame:
+    """(item, other, n, corr) of numbered movies with at least ``min_common`` common users, each pair both ways."""
+    rated = matrix.join(F.broadcast(numbered), "movieId").select(F.col("userId").alias("user"), "item", F.col("rating").alias("value"))
+    pairs = pair_sums(rated, numbered.count(), firsts=firsts).filter(F.col("n") >= min_common).withColumn("corr", correlation()).filter("corr is not null")
+    return pairs.select(F.explode(F.array(F.struct(F.col("first").alias("item"), F.col("second").alias("other")),
+                                          F.struct(F.col("second").alias("item"), F.col("first").alias("other")))).alias("p"), "n", "corr") \
+        .select("p.*", "n", "corr")
+
+
 def item_based(matrix: DataFrame, seed: DataFrame, movie_titles: DataFrame, k: int = TOP_K) -> DataFrame:
     """Movies whose ratings correlate most with each target's seed movie."""
-    seed_ids = seed.select(F.col("movieId").alias("seed")).distinct()
-    seed_rows = matrix.join(seed_ids, matrix.movieId == seed_ids.seed).select(
-        "seed", "userId", F.col("rating").alias("seed_rating"))
-    corr = (seed_rows.join(matrix, "userId")
-            .filter(F.col("movieId") != F.col("seed"))
-            .groupBy("seed", "movieId").agg(guarded_corr("seed_rating", "rating").alias("corr"))
-            .filter(F.col("corr").isNotNull()))
+    seed_ids = seed.select("movieId").distinct().withColumn("is_seed", F.lit(True))
+    numbered = numbered_movies(matrix.select("movieId").distinct().join(seed_ids, "movieId", "left"), F.col("is_seed").desc_nulls_last())
+    pairs = movie_pairs(matrix, numbered, 2, firsts=numbered.where("is_seed").count())
+    corr = pairs.join(F.broadcast(numbered.where("is_seed").select("item", F.col("movieId").alias("seed"))), "item") \
+        .join(F.broadcast(numbered.select(F.col("item").alias("other"), "movieId")), "other").select("seed", "movieId", "corr")
     best = top_k_per_group(corr, ["seed"], [best_first("corr"), F.col("movieId").asc()], k)
     top = seed.select("target_user", F.col("movieId").alias("seed")).join(best, "seed")
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "corr")
@@ -147,7 +126,7 @@ def item_based(matrix: DataFrame, seed: DataFrame, movie_titles: DataFrame, k: i
 def item_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = distinct_ratings(spark, tables_dir)
     seed = seeds(load_ratings(spark, tables_dir), targets(spark, tables_dir))
-    return item_based(rating_matrix(ratings), seed, titles(spark, tables_dir))
+    return item_based(rating_matrix(ratings).cache(), seed, titles(spark, tables_dir))
 
 
 def hybrid(ratings: DataFrame, raw_ratings: DataFrame, target_users: DataFrame, movie_titles: DataFrame,
@@ -198,17 +177,9 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str =
 
 
 def movie_neighbours(matrix: DataFrame, movie_titles: DataFrame, k: int = TOP_K, min_common: int = 20) -> DataFrame:
-    """For every movie of the matrix the ``k`` movies whose ratings correlate most with its own.
-
-    A kept movie has more than one in 20,000 of all ratings, so there are fewer than
-    20,000 of them however many ratings come in, and they are numbered in one task.
-    """
-    numbered = reliable_checkpoint(matrix.select("movieId").distinct().withColumn("item", F.row_number().over(Window.orderBy("movieId")) - 1))
-    rated = matrix.join(F.broadcast(numbered), "movieId").select(F.col("userId").alias("user"), "item", F.col("rating").alias("value"))
-    pairs = pair_sums(rated, numbered.count()).filter(F.col("n") >= min_common).withColumn("corr", correlation()).filter("corr is not null")
-    both = pairs.select(F.explode(F.array(F.struct(F.col("first").alias("item"), F.col("second").alias("other")),
-                                          F.struct(F.col("second").alias("item"), F.col("first").alias("other")))).alias("p"), "n", "corr")
-    named = both.select("p.*", "n", "corr").join(F.broadcast(numbered), "item") \
+    """For every movie of the matrix the ``k`` movies whose ratings correlate most with its own."""
+    numbered = numbered_movies(matrix.select("movieId").distinct())
+    named = movie_pairs(matrix, numbered, min_common).join(F.broadcast(numbered), "item") \
         .join(F.broadcast(numbered.select(F.col("item").alias("other"), F.col("movieId").alias("similar_movieId"))), "other")
     best = top_k_per_group(named, ["movieId"], [best_first("corr"), F.col("similar_movieId").asc()], k)
     return best.join(movie_titles.withColumnRenamed("movieId", "similar_movieId"), "similar_movieId", "left") \
