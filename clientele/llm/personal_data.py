@@ -23,7 +23,8 @@ from clientele.llm.wording import bind
 from clientele.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_SPANS = 20_000
+MOST_WEIGHT = 10_000
+PARTITIONS = 8
 MIN_PRECISION = 0.95
 
 # What must be in a text for a kind to occur, where a match may begin, and the match itself.
@@ -182,37 +183,35 @@ def _score_sql(model: GBTClassificationModel) -> str:
                       for tree, weight in zip(model.trees, model.treeWeights))
 
 
-def train_selector(spans: DataFrame, training_spans: int = TRAINING_SPANS) -> str:
+def train_selector(spans: DataFrame, most_weight: int = MOST_WEIGHT) -> str:
     """A SQL condition on a proposal ``c`` that says whether to redact it.
 
     ``spans`` holds one array column ``proposals``.  Copies of a proposal count
-    once.  Examples and counter-examples are drawn apart, at most half of
-    ``training_spans`` each, so that rare examples are never crowded out; a
-    fifth of the tokens sets the cut-off, each row standing for as many as it was
-    drawn from.  Known proposals are redacted whatever the trees say, and alone
+    once, and all proposals of equal features are one weighted row.  Examples and
+    counter-examples weigh at most ``most_weight`` each in training, so that rare
+    examples are never crowded out; a fifth of the tokens is held back and sets the
+    cut-off.  Known proposals are redacted whatever the trees say, and alone
     when there is nothing to learn from or no cut-off is precise enough.
     """
     known = "c.label = 1"
-    rows = keep(spans.select(F.explode("proposals").alias("c")).select("c.*").drop("start", "stop").distinct(), "proposals")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    distinct = spans.select(F.explode("proposals").alias("c")).select("c.*").drop("start", "stop").distinct()
+    profile = [*FEATURES, "label", "held"]
+    rows = distinct.withColumn("held", F.pmod(F.xxhash64("token"), F.lit(5)) == 0).groupBy(*profile).agg(F.count(F.lit(1)).alias("stands_for"))
+    # Equal rows in equal partitions and order let a second run learn the same trees.
+    rows = keep(rows.repartition(PARTITIONS, *profile).sortWithinPartitions(*profile), "proposals")
+    counts = {r.label: r.n for r in rows.where("not held").groupBy("label").agg(F.sum("stands_for").alias("n")).collect()}
     if len(counts) < 2:
         return known
-    each = training_spans // 2
-    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(each)
-             .withColumn("stands_for", F.lit(max(1.0, count / each))) for label, count in counts.items()]
-    sample = keep(drawn[0].unionByName(drawn[1]).coalesce(1), "training-spans")
-    held = F.pmod(F.xxhash64("token"), F.lit(5)) == 0
-    if sample.where(~held).select("label").distinct().count() < 2:
-        return known
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.4, seed=11).fit(table.where(~held))
+    share = F.when(F.col("label") == 1, min(1.0, most_weight / counts[1.0])).otherwise(min(1.0, most_weight / counts[0.0]))
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("not held").withColumn("weight", F.col("stands_for") * share))
+    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.4, seed=11, weightCol="weight").fit(table)
     score = _score_sql(model)
-    scored = sample.where(held).select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c.label", "c.stands_for")
+    scored = rows.where("held").select(F.struct("*").alias("c")).select(F.expr(score).alias("score"), "c.label", "c.stands_for")
     levels = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("stands_for")).alias("right"), F.sum("stands_for").alias("all")) \
         .orderBy(F.desc("score")).collect()
     right = total = 0.0
     cut = None
-    for level in levels:  # one row per distinct sum of leaves in the held-back sample
+    for level in levels:  # one row per distinct sum of leaves
         right, total = right + level["right"], total + level["all"]
         if right >= MIN_PRECISION * total:
             cut = level["score"]

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.llm import hashing, languages, leaks, licences, near_copies, page_text, passages, personal_data, quality_rules, source_mix
 
@@ -135,6 +136,14 @@ def test_a_rare_secret_is_found_among_many_long_words(spark, monkeypatch):
     assert hidden[40] == "password=[SECRET]" and hidden[0] == words[0] and hidden[50] == "Donaudampfschifffahrt 12"
 
 
+def test_all_proposals_are_learned_from(spark):
+    """However little the examples may weigh, each of them counts in training and for the cut-off."""
+    # Passwords made up for the test.
+    texts = [f"{w} password={hashlib.md5(w.encode()).hexdigest()[:18]} {w * 4}" for w in prose(7, 80)]
+    proposals = table(spark, texts).select(personal_data.propose(F.col("text")).alias("proposals"))
+    assert "CASE WHEN" in personal_data.train_selector(proposals, 2)
+
+
 def test_numbers_in_further_formats_are_found(spark):
     # Numbers made up for the test; the account number is the usual example.
     texts = ["phone 030 555 01 23 now", "to DE89 3704 0044 0532 0130 00, please", "it is 078-05-1120.", "passport no. C1234567 ok", "in 2019 2020 and 1 000 000 people",
