@@ -12,48 +12,56 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientele.session import reliable_checkpoint
+
+COLUMNS = ("owner", "item", "value")
 BLOCK_ROWS = 500_000
 WIDE_BLOCK_ROWS = 4_000_000
 ROWS_OUT = 100_000
 
 
+def packed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """One row per block: its owners, items and values as compressed arrays, sorted by owner and item.
+
+    ``rows`` has these three columns, and rows with equal ``key`` share a block.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch.column(c).to_numpy(zero_copy_only=False) for c in COLUMNS] for batch in batches if batch.num_rows]
+        if held:
+            owner, item, value = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            order = np.lexsort((item, owner))
+            cut = [pa.compress(np.ascontiguousarray(c[order]), "zstd", asbytes=True) for c in (owner, item, value.astype(np.float64))]
+            yield pa.RecordBatch.from_arrays([pa.array([len(order)]), *[pa.array([c]) for c in cut]], ["size", *COLUMNS])
+
+    cut = rows.select(F.col("owner").cast("long"), F.col("item").cast("long"), F.col("value").cast("double"),
+                      F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"))
+    return reliable_checkpoint(cut.repartitionById(blocks, "block").mapInArrow(pack, "size long, owner binary, item binary, value binary"))
+
+
 def crossed(left: DataFrame, left_key: str, right: DataFrame, right_key: str, left_blocks: int, right_blocks: int,
             work: Callable[[dict, dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``work`` on every pair of a left and a right block.
 
     Both tables have the columns owner, item and value, and rows with equal keys
     share a block.  ``work`` gets both blocks as arrays by column name, sorted by
-    owner and item.
+    owner and item.  Every row is shuffled and stored once, however many blocks its own
+    one meets: tasks read the stored blocks.
     """
-    def dealt(rows: DataFrame, key: str, blocks: int, copies: int, is_left: bool) -> DataFrame:
-        own, other = F.pmod(F.xxhash64(key), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        cut = rows.select(F.lit(is_left).alias("is_left"), F.col("owner").cast("long"), F.col("item").cast("long"), F.col("value").cast("double"),
-                          own.alias("own"), other.alias("other"))
-        cell = F.col("own") * right_blocks + F.col("other") if is_left else F.col("other") * right_blocks + F.col("own")
-        return cut.withColumn("cell", cell.cast("int")).drop("own", "other")
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*[F.col(c).alias(f"{name}_{c}") for c in ("size", *COLUMNS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides: tuple[list, list] = ([], [])
         for batch in batches:
-            is_left = np.asarray(batch.column("is_left").cast(pa.uint8())).astype(bool)
-            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("owner", "item", "value")]
-            for side, rows in zip(sides, (is_left, ~is_left)):
-                if rows.any():
-                    side.append([c[rows] for c in columns])
-        if all(sides):
-            blocks = []
-            for side in sides:
-                owner, item, value = (np.concatenate(c) for c in zip(*side))
-                side.clear()
-                order = np.lexsort((item, owner))
-                blocks.append({"owner": owner[order], "item": item[order], "value": value[order].astype(np.float64)})
-            yield from work(*blocks)
-
-    both = dealt(left, left_key, left_blocks, right_blocks, True).unionByName(dealt(right, right_key, right_blocks, left_blocks, False))
-    return both.repartitionById(left_blocks * right_blocks, "cell").mapInArrow(run, schema)
+            for pair in batch.to_pylist():
+                yield from work(*[{c: np.frombuffer(pa.decompress(pair[f"{name}_{c}"], pair[f"{name}_size"] * 8, "zstd"), kind)
+                                   for c, kind in zip(COLUMNS, (np.int64, np.int64, np.float64))} for name in ("left", "right")])
+
+    pairs = side(packed(left, left_key, left_blocks), "left").hint("shuffle_replicate_nl").crossJoin(side(packed(right, right_key, right_blocks), "right"))
+    return pairs.mapInArrow(run, schema)
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@ import collections
 import numpy as np
 import pytest
 
-from clientele.operators.overlap import overlaps, weighted_means
+from clientele.operators.overlap import overlaps, packed, weighted_means
 from clientele.plans import recommend
 
 
@@ -60,3 +60,13 @@ def test_common_ratings_are_not_joined(spark, tables):
     for job in (recommend.similar_users, recommend.item_based_recommendations):
         plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
         assert "MapInArrow" in plan and "covar_pop" not in plan
+
+
+def test_rows_are_dealt_once_however_many_blocks_they_meet(spark, rated):
+    """A copy of every row for each block of the other side would fill the disk on large tables."""
+    near = spark.createDataFrame([(t, u, 0.7) for t in range(20) for u in range(20, 60)], "target_user long, userId long, corr double")
+    for found in (overlaps(table(spark, rated), table(spark, rated, [3, 5]), 0.6, block_rows=40), weighted_means(near, table(spark, rated), 2.0, 3, block_rows=60)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan and "Generate" not in plan and "Exchange" not in plan
+    blocks = packed(near.toDF("owner", "item", "value"), "owner", 7).collect()
+    assert sum(b["size"] for b in blocks) == 800 and 1 < len(blocks) <= 7
