@@ -122,9 +122,10 @@ def false_discovery(df: DataFrame, p: str, key: Sequence[str], name: str = "q_va
     ranked = global_row_number(df, [p, *key], "_rank").withColumn("_block", F.floor((F.col("_rank") - 1) / block))
     total = ranked.agg(F.count(F.lit(1)).alias("_n"))
     raw = ranked.crossJoin(F.broadcast(total)).withColumn("_raw", F.col("_n") * F.col(p) / F.col("_rank"))
-    later = Window.orderBy("_block").rowsBetween(1, Window.unboundedFollowing)
+    # Spark goes through the whole rest of a window for every row if a frame reaches to its end, so ranks are read backwards.
+    later = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     beyond = raw.groupBy("_block").agg(F.min("_raw").alias("_least")).select("_block", F.min("_least").over(later).alias("_beyond"))
-    onward = Window.partitionBy("_block").orderBy("_rank").rowsBetween(0, Window.unboundedFollowing)
+    onward = Window.partitionBy("_block").orderBy(F.desc("_rank")).rowsBetween(Window.unboundedPreceding, 0)
     # Rounding must not push a q-value below its p-value.
     q = F.greatest(F.col(p), F.least(F.lit(1.0), F.min("_raw").over(onward), F.col("_beyond")))
     return raw.join(beyond, "_block").withColumn(name, q).drop("_rank", "_block", "_n", "_raw", "_beyond")

@@ -41,6 +41,13 @@ def test_false_discovery_matches_definition(spark, block):
     assert got == pytest.approx(want)
 
 
+def test_false_discovery_goes_through_each_block_once(spark):
+    """A frame up to the end of a window is gone through anew for every row."""
+    df = spark.createDataFrame([(i, i / 50) for i in range(50)], "id int, p double")
+    plan = false_discovery(df, "p", ["id"])._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_discoveries_are_significant(spark, tables):
     rows = experiments.ab_false_discovery(spark, tables).collect()
     assert rows and all(r.q_value >= r.p_value and r.significant >= r.discovery for r in rows)
