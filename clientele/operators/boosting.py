@@ -196,7 +196,7 @@ def boost_shard(codes: np.ndarray, is_text: np.ndarray, target: np.ndarray, held
     """Boost the rows of one shard; ``errors`` are NaN without held-out rows."""
     train = ~held if not held.all() else held
     width, columns = int(codes.max(initial=0)) + 1, codes.shape[1]
-    cells = codes[train].astype(np.int64) + np.arange(columns) * width
+    by_column = np.ascontiguousarray(codes[train].T)
     mean = float(target[train].mean())
     base = mean if s.loss == "squared" else float(np.log((mean + 1e-6) / (1 - mean + 1e-6))) if s.loss == "logistic" else 0.0
     margin, best, waited, grown, errors = np.full(len(codes), base), np.inf, 0, [], []
@@ -210,7 +210,7 @@ def boost_shard(codes: np.ndarray, is_text: np.ndarray, target: np.ndarray, held
         chosen = np.arange(columns)
         if s.column_share < 1:
             chosen = np.sort(np.random.default_rng([s.seed, r]).choice(columns, max(1, round(s.column_share * columns)), replace=False))
-        feature, left, value = _grow(cells, chosen, is_text, slope, weight, width, s)
+        feature, left, value = _grow(by_column, chosen, is_text, slope, weight, width, s)
         value *= s.rate
         margin += value[_leaf(codes, feature, left)]
         grown.append((feature, left, value))
@@ -250,18 +250,28 @@ def _error(target: np.ndarray, margin: np.ndarray, s: Boosting) -> float:
     return float(np.logaddexp(0, -(2 * target - 1) * margin).mean())
 
 
-def _grow(cells: np.ndarray, chosen: np.ndarray, is_text: np.ndarray, slope: np.ndarray, weight: np.ndarray,
+def _sums(columns: np.ndarray, node: np.ndarray, slope: np.ndarray, weight: np.ndarray, nodes: int, width: int) -> np.ndarray:
+    """Slopes and weights summed per node, column and bin."""
+    sums, start = np.empty((2, nodes, len(columns), width)), node * width
+    for i, codes in enumerate(columns):
+        place = start + codes
+        sums[0, :, i] = np.bincount(place, slope, nodes * width).reshape(nodes, width)
+        sums[1, :, i] = np.bincount(place, weight, nodes * width).reshape(nodes, width)
+    return sums
+
+
+def _grow(columns: np.ndarray, chosen: np.ndarray, is_text: np.ndarray, slope: np.ndarray, weight: np.ndarray,
           width: int, s: Boosting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One tree: for every node the feature and bins with the largest gain."""
-    total = cells.shape[1] * width
     feature, left = np.zeros(2 ** s.depth - 1, np.int64), np.ones((2 ** s.depth - 1, 256), bool)
-    node = np.zeros(len(cells), np.int64)
-    slopes, weights = np.repeat(slope, cells.shape[1]), np.repeat(weight, cells.shape[1])
+    if s.row_share < 1:
+        drawn = np.flatnonzero(weight)
+        columns, slope, weight = columns[:, drawn], slope[drawn], weight[drawn]
+    seen = columns[chosen]
+    rows, node = np.arange(columns.shape[1]), np.zeros(columns.shape[1], np.int64)
     for level in range(s.depth):
         nodes, first = 2 ** level, 2 ** level - 1
-        index = (cells + (node * total)[:, None]).ravel()
-        g = np.bincount(index, slopes, nodes * total).reshape(nodes, -1, width)[:, chosen]
-        h = np.bincount(index, weights, nodes * total).reshape(nodes, -1, width)[:, chosen]
+        g, h = _sums(seen, node, slope, weight, nodes, width)
         # Numbers keep the order of their bins; levels are ordered by their mean slope in the node.
         order = np.broadcast_to(np.arange(width), g.shape).copy()
         texts = is_text[chosen]
@@ -279,8 +289,7 @@ def _grow(cells: np.ndarray, chosen: np.ndarray, is_text: np.ndarray, slope: np.
         place = np.empty((nodes, width), np.int64)
         np.put_along_axis(place, order[np.arange(nodes), column], np.arange(width)[None].repeat(nodes, 0), axis=1)
         left[first:first + nodes, :width] = (place <= cut[:, None]) | ~split[:, None]
-        own = cells[np.arange(len(cells)), feature[first + node]] - feature[first + node] * width
-        node = 2 * node + ~left[first + node, own]
+        node = 2 * node + ~left[first + node, columns[feature[first + node], rows]]
     sums = np.bincount(node, slope, 2 ** s.depth), np.bincount(node, weight, 2 ** s.depth)
     return feature, left, -sums[0] / (sums[1] + s.smoothing + 1e-12)
 

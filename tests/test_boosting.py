@@ -111,3 +111,13 @@ def test_churn_scores_and_report(spark, data_root, tmp_path):
     assert out.where("(churn_probability > 0.35) != (predicted = 1) or churn_probability not between 0 and 1").count() == 0
     assert spark.read.parquet(str(tmp_path / "churn")).count() == out.count()
     assert {r["class"] for r in spark.read.parquet(str(tmp_path / "churn_report")).collect()} == {"0", "1", "macro avg", "weighted avg", "accuracy"}
+
+
+def test_slopes_are_summed_column_by_column():
+    """One array over all rows and columns would take many times the memory of the codes."""
+    draw = np.random.default_rng(5)
+    codes, node, slope = draw.integers(0, 9, size=(4, 500)).astype(np.uint8), draw.integers(0, 3, size=500), draw.normal(size=500)
+    g, h = boosting._sums(codes, node, slope, np.ones(500), 3, 9)
+    for n, column, code in np.ndindex(3, 4, 9):
+        rows = (node == n) & (codes[column] == code)
+        assert h[n, column, code] == rows.sum() and g[n, column, code] == pytest.approx(slope[rows].sum())
