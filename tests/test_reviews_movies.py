@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.functions import scores
-from clientele.plans import movies, recommend, reviews
+from clientele.plans import movies, rating_trends, recommend, reviews
 from clientele.plans.oracles import oracle_sql
 from clientele.sources import reviews as review_source
 from tests.oracle import assert_matches, duckdb_result
@@ -85,3 +85,8 @@ def test_approx_distinct_raters_error(spark, tables):
     assert set(est) == set(exact)
     for m, n in exact.items():
         assert abs(est[m] - n) <= max(0.05 * n, 3 if n < 1000 else 0)
+
+
+def test_words_are_counted_without_grouping_by_review(spark, tables):
+    plan = reviews.review_word_frequencies(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_key" not in plan
