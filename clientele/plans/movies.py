@@ -17,6 +17,7 @@ from clientele.sources.tables import load_table
 NO_GENRES = "(no genres listed)"
 # A movie is kept for similarity work when it has more than this share of all rating rows.
 RARE_SHARE = 1 / 20000
+SPREAD = 32
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +36,17 @@ def titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_movies(spark, tables_dir).select("movieId", "title")
 
 
+def with_catalogue(rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """``rated`` with the columns of its movies; rows of unknown movies stay.
+
+    One movie can hold a tenth of all ratings.  Its rows are dealt by user into
+    ``SPREAD`` parts, each with its own copy of the catalogue row, so that no task gets them all.
+    """
+    part = F.pmod(F.xxhash64("userId"), F.lit(SPREAD)).cast("int")
+    copies = movies.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rated.withColumn("_part", part).join(copies, ["movieId", "_part"], "left").drop("_part")
+
+
 def movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, distinct raters and mean rating of every movie, most rated first."""
     stats = distinct_ratings(spark, tables_dir).groupBy("movieId").agg(
@@ -113,15 +125,19 @@ def rare_movie_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
-    """Long (userId, movieId, rating) matrix of mean ratings over kept movies."""
+    """Long (userId, movieId, rating) matrix of mean ratings over kept movies.
+
+    Fewer than 20,000 movies can have more than one in 20,000 of all ratings, so they are
+    broadcast and no task gets all ratings of a popular movie.
+    """
     kept = movie_counts(ratings).filter("kept").select("movieId")
-    return (ratings.join(kept, "movieId", "left_semi")
+    return (ratings.join(F.broadcast(kept), "movieId", "left_semi")
             .groupBy("userId", "movieId").agg(F.avg("rating").alias("rating")))
 
 
 def user_movie_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     matrix = rating_matrix(distinct_ratings(spark, tables_dir))
-    return matrix.join(titles(spark, tables_dir), "movieId", "left").select("userId", "movieId", "title", "rating")
+    return with_catalogue(matrix, titles(spark, tables_dir)).select("userId", "movieId", "title", "rating")
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

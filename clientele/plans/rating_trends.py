@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.operators.ranking import global_row_number
-from clientele.plans.movies import NO_GENRES, distinct_ratings, load_movies, load_ratings, titles
+from clientele.plans.movies import NO_GENRES, distinct_ratings, load_movies, load_ratings, titles, with_catalogue
 
 
 def genre_shift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def genre_shift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     genres = movies.select("movieId", F.filter(F.array_distinct(F.split("genres", r"\|")), lambda g: ~g.isin("", NO_GENRES)).alias("genres"))
     rated = ratings.select("userId", F.year("timestamp").alias("year"), "movieId").distinct()
-    counts = rated.join(genres, "movieId", "left").select("userId", "year", F.explode_outer("genres").alias("genre")) \
+    counts = with_catalogue(rated, genres).select("userId", "year", F.explode_outer("genres").alias("genre")) \
         .groupBy("userId", "year", "genre").agg(F.count(F.lit(1)).alias("movies"))
     known = F.collect_list(F.when(F.col("genre").isNotNull(), F.struct("genre", "movies")))
     years = counts.groupBy("userId", "year").agg(F.map_from_entries(known).alias("now"))

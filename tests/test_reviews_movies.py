@@ -90,3 +90,9 @@ def test_approx_distinct_raters_error(spark, tables):
 def test_words_are_counted_without_grouping_by_review(spark, tables):
     plan = reviews.review_word_frequencies(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "row_key" not in plan
+
+
+def test_ratings_of_a_popular_movie_are_dealt_into_parts(spark, tables):
+    for job in (movies.user_movie_matrix, rating_trends.genre_taste_shift):
+        plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert any("Join LeftOuter" in line and "_part" in line for line in plan.splitlines())
