@@ -43,7 +43,9 @@ def kmeans_plus_plus(points: np.ndarray, weights: np.ndarray, k: int, seed: int
     return np.array(centres)
 
 
-def _assign(x: np.ndarray, centres: np.ndarray, chunk: int = 4096):
+def _assign(x: np.ndarray, centres: np.ndarray, at_once: int = 1_000_000):
+    """Nearest centre of each row and its squared distance, some ``at_once`` distances at a time."""
+    chunk = min(4096, max(1, at_once // len(centres)))
     labels = np.empty(len(x), dtype=np.int64)
     best = np.empty(len(x))
     for s in range(0, len(x), chunk):
@@ -111,7 +113,11 @@ def spread_points(df: DataFrame, key: str, cols: Sequence[str], k: int) -> tuple
         if not cost > 0 or (turn >= SEED_PASSES and len(points) >= k):
             return points, counts
         turn += 1
-        points = np.unique(np.concatenate([points, _draw(df, key, cols, points, 2 * k / cost, turn)]), axis=0)
+        more = np.unique(np.concatenate([points, _draw(df, key, cols, points, 2 * k / cost, turn)]), axis=0)
+        # With fewer distinct rows than k all are points at some time, though rounding leaves a cost.
+        if turn >= SEED_PASSES and len(more) == len(points):
+            return points, counts
+        points = more
 
 
 def fit_many(df: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int], max_iter: int = 1000,

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,20 @@ def test_cluster_profile_medians(spark, tables):
         vals = pdf[pdf.cluster == r.cluster][r.feature].astype(float)
         assert r.customers == len(vals)
         assert np.isclose(r["median"], vals.median()) and np.isclose(r["mean"], vals.mean())
+
+
+def test_distances_to_many_centres_take_little_memory():
+    draw = np.random.default_rng(2)
+    x, centres = draw.normal(size=(9000, 4)), draw.normal(size=(4000, 4))
+    tracemalloc.start()
+    labels, d2 = kmeans._assign(x, centres)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert d2[:50] == pytest.approx([((centres - row) ** 2).sum(axis=1).min() for row in x[:50]])
+
+
+def test_fewer_rows_than_clusters_end_the_draw(spark):
+    rows = spark.range(60).selectExpr("id", "sin(id) * 1000 as a", "cos(id * 3) / 7 as b")
+    points, counts = kmeans.spread_points(rows, "id", ["a", "b"], 200)
+    assert len(points) <= 60 and counts.sum() == 60
