@@ -78,6 +78,13 @@ def _slices(keys: np.ndarray, values: np.ndarray, starts: np.ndarray) -> tuple[n
     return np.where(found, starts[at], 0), np.where(found, starts[np.minimum(at + 1, len(starts) - 1)], 0)
 
 
+def _added_up(rows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, item, sum of values and number of rows for every owner and item of a sorted block."""
+    owner, item = rows["owner"], rows["item"]
+    starts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (item[1:] != item[:-1])))
+    return owner[starts], item[starts], np.add.reduceat(rows["value"], starts), np.diff(np.append(starts, len(owner))).astype(np.float64)
+
+
 def _batches(parts: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Record batches of some ``ROWS_OUT`` rows from tuples of equally long arrays."""
     held, rows = [], 0
@@ -153,11 +160,12 @@ def weighted_means(near: DataFrame, ratings: DataFrame, min_score: float, k: int
     A score is the mean of corr x rating over all rating rows of the target's
     neighbours in ``near`` (target_user, userId, corr).  A task sees all ratings of its
     movies and returns the ``k`` best of them, ties by movieId, for each of its targets.
+    What a user gave one movie at different times is added up once, not for every target.
     """
     def work(pairs: dict, rated: dict) -> Iterator[pa.RecordBatch]:
-        movies, movie = np.unique(rated["item"], return_inverse=True)
-        value = rated["value"]
-        begin, end = _slices(pairs["item"], *_groups(rated["owner"]))
+        owner, item, value, times = _added_up(rated)
+        movies, movie = np.unique(item, return_inverse=True)
+        begin, end = _slices(pairs["item"], *_groups(owner))
         owners, starts = _groups(pairs["owner"])
 
         def found() -> Iterator[tuple]:
@@ -167,7 +175,7 @@ def weighted_means(near: DataFrame, ratings: DataFrame, min_score: float, k: int
                     continue
                 seen = np.concatenate([movie[r] for r in rows])
                 weights = np.repeat(pairs["value"][a:b], end[a:b] - begin[a:b]) * np.concatenate([value[r] for r in rows])
-                count = np.bincount(seen, minlength=len(movies))
+                count = np.bincount(seen, np.concatenate([times[r] for r in rows]), len(movies))
                 score = np.bincount(seen, weights, len(movies)) / np.maximum(count, 1)
                 good = np.flatnonzero(score > min_score)
                 best = good[np.lexsort((good, -np.round(score[good], 9)))[:k]]

@@ -3,7 +3,7 @@ import collections
 import numpy as np
 import pytest
 
-from clientele.operators.overlap import overlaps, packed, weighted_means
+from clientele.operators.overlap import _added_up, overlaps, packed, weighted_means
 from clientele.plans import recommend
 
 
@@ -70,3 +70,16 @@ def test_rows_are_dealt_once_however_many_blocks_they_meet(spark, rated):
         assert "CartesianProduct" in plan and "Generate" not in plan and "Exchange" not in plan
     blocks = packed(near.toDF("owner", "item", "value"), "owner", 7).collect()
     assert sum(b["size"] for b in blocks) == 800 and 1 < len(blocks) <= 7
+
+
+def test_ratings_given_again_are_added_up_once():
+    """Someone who rates the same movies over and over would otherwise cost every target all those rows."""
+    rows = {"owner": np.array([1, 1, 1, 2, 2]), "item": np.array([7, 7, 8, 8, 8]), "value": np.array([1.0, 4.0, 2.0, 5.0, 3.5])}
+    assert [c.tolist() for c in _added_up(rows)] == [[1, 1, 2], [7, 8, 8], [5.0, 2.0, 8.5], [2, 1, 2]]
+
+
+def test_repeated_ratings_weigh_by_their_number(spark):
+    near = spark.createDataFrame([(1, 2, 0.9), (1, 3, 0.7)], "target_user long, userId long, corr double")
+    ratings = spark.createDataFrame([(2, 7, 5.0), (2, 7, 4.0), (3, 7, 2.0), (3, 8, 5.0)], "userId long, movieId long, rating double")
+    found = {r.movieId: r.score for r in weighted_means(near, ratings, 1.0, 5).collect()}
+    assert found == {7: pytest.approx((0.9 * 9 + 0.7 * 2) / 3), 8: pytest.approx(3.5)}
