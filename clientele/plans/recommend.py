@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele.operators.overlap import overlaps, weighted_means
+from clientele.operators.overlap import overlaps, packed_overlaps, weighted_means
 from clientele.operators.pairwise import correlation, pair_sums
 from clientele.operators.ranking import global_row_number, top_k_per_group
 from clientele.plans.movies import distinct_ratings, load_ratings, rating_matrix, titles
@@ -36,10 +36,13 @@ def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumnRenamed("userId", "target_user")
 
 
+def target_rows(matrix: DataFrame, target_users: DataFrame) -> DataFrame:
+    return matrix.join(target_users, matrix.userId == target_users.target_user, "left_semi")
+
+
 def pair_stats(matrix: DataFrame, target_users: DataFrame, min_corr: float | None = None) -> DataFrame:
     """Overlap count and Pearson correlation of each target with every user who overlaps enough."""
-    target_rows = matrix.join(target_users, matrix.userId == target_users.target_user, "left_semi")
-    return overlaps(matrix, target_rows, OVERLAP_SHARE, min_corr)
+    return overlaps(matrix, target_rows(matrix, target_users), OVERLAP_SHARE, min_corr)
 
 
 def overlapping_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,14 +62,14 @@ def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_based(ratings: DataFrame, matrix: DataFrame, target_users: DataFrame, movie_titles: DataFrame,
                min_score: float = MIN_SCORE, k: int = TOP_K) -> DataFrame:
     """Mean of corr x rating over the neighbours' rating rows; top k above ``min_score``."""
-    near = reliable_checkpoint(neighbours(matrix, target_users))
+    near = packed_overlaps(matrix, target_rows(matrix, target_users), OVERLAP_SHARE, MIN_CORR)
     scored = weighted_means(near, ratings, min_score, k)
     top = top_k_per_group(scored, ["target_user"], [best_first("score"), F.col("movieId").asc()], k)
     return top.join(movie_titles, "movieId", "left").select("target_user", "rank", "movieId", "title", "score")
 
 
 def user_based_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = distinct_ratings(spark, tables_dir)
+    ratings = distinct_ratings(spark, tables_dir).cache()
     return user_based(ratings, rating_matrix(ratings).cache(), targets(spark, tables_dir), titles(spark, tables_dir))
 
 
@@ -136,7 +139,9 @@ def hybrid(ratings: DataFrame, raw_ratings: DataFrame, target_users: DataFrame,
     ``matrix`` and ``all_seeds`` may be passed in when many target batches
     share the same ratings (as in the request stream).
     """
-    matrix = matrix if matrix is not None else rating_matrix(ratings).cache()
+    if matrix is None:
+        ratings = ratings.cache()
+        matrix = rating_matrix(ratings).cache()
     users = user_based(ratings, matrix, target_users, movie_titles, k=k).select(
         "target_user", F.lit("user_based").alias("source"), "rank", "movieId", "title",
         F.col("score").alias("value"))

@@ -3,7 +3,7 @@ import collections
 import numpy as np
 import pytest
 
-from clientele.operators.overlap import _added_up, overlaps, packed, weighted_means
+from clientele.operators.overlap import _added_up, overlaps, packed, packed_overlaps, weighted_means
 from clientele.plans import recommend
 
 
@@ -83,3 +83,22 @@ def test_repeated_ratings_weigh_by_their_number(spark):
     ratings = spark.createDataFrame([(2, 7, 5.0), (2, 7, 4.0), (3, 7, 2.0), (3, 8, 5.0)], "userId long, movieId long, rating double")
     found = {r.movieId: r.score for r in weighted_means(near, ratings, 1.0, 5).collect()}
     assert found == {7: pytest.approx((0.9 * 9 + 0.7 * 2) / 3), 8: pytest.approx(3.5)}
+
+
+@pytest.mark.parametrize("held", [10 ** 6, 30])
+def test_compressed_pairs_score_like_rows(spark, rated, held):
+    """Pairs grow with targets times users, so they are kept as blocks; no pair may get lost or doubled on the way."""
+    matrix, asked = table(spark, rated), table(spark, rated, list(range(40)))
+    rows = overlaps(matrix, asked, 0.4, 0.2, block_rows=100)
+    blocks = packed_overlaps(matrix, asked, 0.4, 0.2, block_rows=100, pairs_held=held)
+    assert blocks.columns == ["size", "owner", "item", "value"]
+    sizes = [b["size"] for b in blocks.collect()]
+    assert sum(sizes) == rows.count() > 100 and (len(sizes) > 1) == (held == 30)
+    one, other = ({(r.target_user, r.movieId): r.score for r in weighted_means(near, matrix, 1.0, 100).collect()} for near in (rows, blocks))
+    assert one and one == pytest.approx(other)
+
+
+def test_nobody_alike_gives_no_scores(spark, rated):
+    matrix = table(spark, rated)
+    blocks = packed_overlaps(matrix, table(spark, rated, [3]), 0.6, 1.1)
+    assert weighted_means(blocks, matrix, 1.0, 5).count() == 0
