@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1024
-ROWS_PER_TASK = 20_000_000
+ROWS_PER_TASK = 2_000_000
 PAIRS_AT_ONCE = 2_000_000
 SUMS = ("n", "x", "y", "xx", "yy", "xy")
 

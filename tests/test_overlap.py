@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from clientele.operators.overlap import _added_up, overlaps, packed, packed_overlaps, weighted_means
+from clientele.operators.pairwise import pair_sums
 from clientele.plans import recommend
 
 
@@ -102,3 +103,9 @@ def test_nobody_alike_gives_no_scores(spark, rated):
     matrix = table(spark, rated)
     blocks = packed_overlaps(matrix, table(spark, rated, [3]), 0.6, 1.1)
     assert weighted_means(blocks, matrix, 1.0, 5).count() == 0
+
+
+def test_some_million_ratings_are_summed_by_several_tasks(spark):
+    """All common raters of up to 1,024 movies would otherwise be added up by a single task."""
+    plan = pair_sums(spark.range(6_000_000).selectExpr("id as user", "id % 3 as item", "1D as value"), 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan
